@@ -20,6 +20,7 @@ through to ``DataFrameWriter.format(...).options(...)``.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,7 +104,7 @@ class TableStore:
             (df.write.format(self.fmt).options(**self._external(name))
              .mode("append").save())
             return
-        batch = str(batch_id) if batch_id is not None else new_version()
+        batch = str(batch_id) if batch_id is not None else str(time.time_ns() // 1000)
         df.write.format(self.fmt).options(**self.options).mode("overwrite") \
             .save(f"{self.root}/{name}/log/batch_id={batch}")
 
@@ -114,18 +115,28 @@ class TableStore:
         if schema is not None:
             from pyspark.sql import types as T
             reader = reader.schema(T.StructType(
-                list(schema.fields) + [T.StructField("batch_id", T.StringType())]))
+                list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
         return reader.option("basePath", path).load(f"{path}/batch_id=*")
 
     # -- tables published together ----------------------------------------
+    def begin_run(self) -> str:
+        """Start a run; its tables stay invisible to readers until committed."""
+        return new_version()
+
+    def write_run_table(self, run: str, name: str, df: DataFrame) -> None:
+        df.write.format(self.fmt).options(**self.options).mode("errorifexists") \
+            .save(f"{self.root}/_runs/{run}/{name}")
+
+    def commit_run(self, run: str) -> None:
+        """Make every table of ``run`` visible at once."""
+        self._commit(f"{self.root}/_runs", run)
+
     def publish(self, tables: dict[str, DataFrame]) -> str:
         """Write several tables as one run and make them visible together."""
-        run = new_version()
-        folder = f"{self.root}/_runs"
+        run = self.begin_run()
         for name, df in tables.items():
-            df.write.format(self.fmt).options(**self.options).mode("errorifexists") \
-                .save(f"{folder}/{run}/{name}")
-        self._commit(folder, run)
+            self.write_run_table(run, name, df)
+        self.commit_run(run)
         return run
 
     def current_run(self) -> str | None:
@@ -133,7 +144,7 @@ class TableStore:
         return runs[-1] if runs else None
 
     def read_run(self, name: str, run: str | None = None) -> DataFrame:
-        """Read ``name`` from a published run (the newest one by default)."""
+        """Read ``name`` from a run (the newest committed one by default)."""
         run = run or self.current_run()
         if run is None:
             raise FileNotFoundError(f"no published run under {self.root}")
