@@ -99,3 +99,14 @@ def running_item_request_counts(spark: SparkSession, tables: str) -> DataFrame:
     query = J.start_item_request_counts(messages, store, root + "/checkpoint", trigger=ONCE)
     query.awaitTermination()
     return J.read_item_request_counts(store)
+
+
+def _item_request_counts_sql() -> str:
+    from recflow.plans.serving import PARSE_REQUESTS_SQL
+    return f"""
+SELECT item_idx, count(*) AS n, max("timestamp") AS last_ts
+FROM ({PARSE_REQUESTS_SQL}) GROUP BY item_idx
+"""
+
+
+RUNNING_ITEM_REQUEST_COUNTS_SQL = _item_request_counts_sql()
