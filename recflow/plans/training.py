@@ -72,7 +72,8 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     stored_edges = store.read_run("item_edges", run)
     store.write_run_table(run, "item_neighbors", Sim.neighbor_lists(stored_edges))
     store.write_run_table(run, "serving_rows", Sv.recommendation_rows(
-        stored_edges, store.read_run("indexed_catalog", run)))
+        stored_edges, store.read_run("indexed_catalog", run))
+        .withColumn("run_id", F.lit(run)))
     store.commit_run(run)
     return run
 
