@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recflow.operators.joins import skew_join
+from recflow.operators.joins import hot_keys_from_counts, skew_join
 from recflow.operators.ranking import global_positions
 
 
@@ -40,11 +40,13 @@ def index_ratings(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Dat
     Rows with a null id cannot be indexed and are left out (see
     :func:`invalid_training_rows` for the quarantine).  The item join is
     salted: a product holding a third of all ratings is spread over many
-    tasks instead of one.
+    tasks instead of one; the dictionaries' own counts name the hot ids.
     """
     rows = ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    with_item = skew_join(rows, items.select("item_id", "item_idx"), ["item_id"], "inner")
-    with_user = skew_join(with_item, users.select("user_id", "user_idx"), ["user_id"], "inner")
+    with_item = skew_join(rows, items.select("item_id", "item_idx"), ["item_id"], "inner",
+                          hot=hot_keys_from_counts(items, ["item_id"], "n_ratings"))
+    with_user = skew_join(with_item, users.select("user_id", "user_idx"), ["user_id"], "inner",
+                          hot=hot_keys_from_counts(users, ["user_id"], "n_ratings"))
     return with_user.select("user_id", "item_id", "rating", "user_idx", "item_idx")
 
 

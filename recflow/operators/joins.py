@@ -35,6 +35,22 @@ def hot_keys(df: DataFrame, keys: list[str], parts: int | None = None) -> DataFr
     return spark.createDataFrame(rows, df.select(*keys).schema)
 
 
+def hot_keys_from_counts(counts: DataFrame, keys: list[str], count_col: str,
+                         parts: int | None = None) -> DataFrame:
+    """Hot keys from a table that already holds a row count per key.
+
+    Same rule and bound as :func:`hot_keys`, without another pass over the
+    big side: a dictionary built by counting the ratings can name its own
+    hot ids.
+    """
+    spark: SparkSession = counts.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    threshold = max(total // max(parts, 1), 1)
+    rows = counts.where(F.col(count_col) > threshold).select(*keys).collect()
+    return spark.createDataFrame(rows, counts.select(*keys).schema)
+
+
 def skew_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
               salt_buckets: int = 32, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` salted.

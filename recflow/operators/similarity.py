@@ -46,6 +46,15 @@ def score_pairs(pairs: DataFrame, left: str, right: str, out: str = "score") ->
     return pairs.withColumn(out, cosine(F.col(left), F.col(right)))
 
 
+def block_count(n: int, block_size: int, parallelism: int, min_block: int = 128) -> int:
+    """Blocks for ``n`` vectors: at most ``block_size`` each, and enough
+    block pairs to give every core work, without blocks under ``min_block``."""
+    blocks = max(1, math.ceil(n / block_size))
+    while blocks * (blocks + 1) // 2 < 2 * parallelism and n / (blocks + 1) >= min_block:
+        blocks += 1
+    return blocks
+
+
 def _top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
     """Keep each source's k best (score desc, destination asc) rows."""
     if len(src) == 0:
@@ -95,7 +104,7 @@ def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None
     """
     usable = usable_vectors(vectors).withColumn("dim", F.size("features"))
     n = usable.count()
-    nblocks = max(1, math.ceil(n / block_size))
+    nblocks = block_count(n, block_size, vectors.sparkSession.sparkContext.defaultParallelism)
     blocked = usable.withColumn(
         "block", F.pmod(F.xxhash64("item_idx"), F.lit(nblocks)).cast("int"))
     spread = (blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))))

@@ -54,21 +54,22 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     """
     bad = E.invalid_training_rows(reviews).count()
     log.info("training: %d review rows without reviewer, product or rating excluded", bad)
-    users, items, indexed, model = fit_model(reviews, seed)
+    run = store.begin_run()
+    # Each stage reads the stage before it back from the run: nothing is
+    # computed twice, and a lost executor only repeats the current stage.
+    store.write_run_table(run, "user_dictionary", E.user_dictionary(reviews))
+    store.write_run_table(run, "item_dictionary", E.item_dictionary(reviews))
+    users = store.read_run("user_dictionary", run)
+    items = store.read_run("item_dictionary", run)
+    store.write_run_table(run, "indexed_ratings",
+                          E.index_ratings(C.project_ratings(reviews), users, items))
+    indexed = store.read_run("indexed_ratings", run)
+    model = Fz.train_als(E.rating_triples(indexed).where(~F.isnan("rating")), seed=seed)
     factors = Fz.item_factors(model).withColumnRenamed("factors", "features")
     edges = Sim.similar_items(factors, threshold, top_k=top_k)
-    edges = _int_edges(edges.drop("rank") if top_k else edges)
-    catalog = E.index_catalog(C.ingest_catalog(reviews, products), items)
-    tables = {
-        "user_dictionary": users,
-        "item_dictionary": items,
-        "indexed_ratings": indexed,
-        "indexed_catalog": catalog,
-        "item_edges": edges,
-    }
-    run = store.begin_run()
-    for name, df in tables.items():
-        store.write_run_table(run, name, df)
+    store.write_run_table(run, "item_edges", _int_edges(edges.drop("rank") if top_k else edges))
+    store.write_run_table(run, "indexed_catalog",
+                          E.index_catalog(C.ingest_catalog(reviews, products), items))
     stored_edges = store.read_run("item_edges", run)
     store.write_run_table(run, "item_neighbors", Sim.neighbor_lists(stored_edges))
     store.write_run_table(run, "serving_rows", Sv.recommendation_rows(
