@@ -117,3 +117,32 @@ def popular_with_titles(top: DataFrame, products: DataFrame) -> DataFrame:
             .distinct())
     return (F.broadcast(top).join(meta, "item_id", "left")
             .select("rank", "item_id", "n_ratings", "category", "title"))
+
+
+def rating_distribution(reviews: DataFrame) -> DataFrame:
+    """Per product and star value, the number of reviews giving it."""
+    return (reviews.where(F.col("asin").isNotNull() & F.col("overall").isNotNull())
+            .groupBy(F.col("asin").alias("item_id"), F.col("overall").alias("stars"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, distinct products, mean rating, first and last day."""
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    return (reviews.where(F.col("reviewerID").isNotNull())
+            .groupBy(F.col("reviewerID").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"),
+                 F.count_distinct("asin").alias("n_items"),
+                 F.avg("overall").alias("mean_rating"),
+                 F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+
+
+def verified_rating_gap(reviews: DataFrame) -> DataFrame:
+    """Per category: mean rating of verified and of other purchases."""
+    verified = F.col("verified") == F.lit(True)
+    return reviews.groupBy("category").agg(
+        F.count(F.when(verified, 1)).alias("n_verified"),
+        F.count(F.when(~verified | F.col("verified").isNull(), 1)).alias("n_other"),
+        F.avg(F.when(verified, F.col("overall"))).alias("mean_verified"),
+        F.avg(F.when(~verified | F.col("verified").isNull(), F.col("overall")))
+        .alias("mean_other"))

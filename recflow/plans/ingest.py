@@ -25,6 +25,22 @@ def ingest_job(reviews: DataFrame, products: DataFrame, store: TableStore) -> Da
     return store.read("catalog", CATALOG_SCHEMA)
 
 
+def ingest_exports(spark: SparkSession, exports: dict[str, tuple[str, str]],
+                   store: TableStore, fmt: str = "json") -> DataFrame:
+    """Ingest per-category exports: ``{category: (reviews_path, products_path)}``.
+
+    Each export is read with its declared schema and tagged with its
+    category; the categories are combined with UNION ALL and ingested in
+    one plan by :func:`ingest_job`.
+    """
+    from recflow.sources.files import read_products, read_reviews
+    reviews = C.union_all(*(read_reviews(spark, r, fmt, category=c)
+                            for c, (r, _) in exports.items()))
+    products = C.union_all(*(read_products(spark, p, fmt, category=c)
+                             for c, (_, p) in exports.items()))
+    return ingest_job(reviews, products, store)
+
+
 def project_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """All review records as (user_id, item_id, rating) rows."""
     return C.project_ratings(TableFolder(spark, tables).reviews())

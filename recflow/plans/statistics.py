@@ -174,3 +174,43 @@ FROM (SELECT DISTINCT r.category, r.asin AS item_id, m.image, m.title, m.descrip
 LEFT JOIN (SELECT asin, count(asin) AS n_ratings, avg(overall) AS mean_rating
            FROM product_reviews WHERE asin IS NOT NULL GROUP BY asin) s ON s.asin = c.item_id
 """
+
+
+def rating_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Star breakdown per product, as shown beside a product's mean rating."""
+    return St.rating_distribution(TableFolder(spark, tables).reviews())
+
+
+RATING_DISTRIBUTION_SQL = """
+SELECT asin AS item_id, overall AS stars, count(*) AS n FROM product_reviews
+WHERE asin IS NOT NULL AND overall IS NOT NULL GROUP BY asin, overall
+"""
+
+
+def reviewer_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each reviewer writes, over how many products and how long."""
+    return St.reviewer_activity(TableFolder(spark, tables).reviews())
+
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT reviewerID AS user_id, count(*) AS n_reviews, count(DISTINCT asin) AS n_items,
+       avg(overall) AS mean_rating,
+       min(CAST(to_timestamp(unixReviewTime) AT TIME ZONE 'UTC' AS DATE)) AS first_day,
+       max(CAST(to_timestamp(unixReviewTime) AT TIME ZONE 'UTC' AS DATE)) AS last_day
+FROM product_reviews WHERE reviewerID IS NOT NULL GROUP BY reviewerID
+"""
+
+
+def verified_rating_gap(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether verified purchases rate differently, per category."""
+    return St.verified_rating_gap(TableFolder(spark, tables).reviews())
+
+
+VERIFIED_RATING_GAP_SQL = """
+SELECT category,
+       count(*) FILTER (WHERE verified) AS n_verified,
+       count(*) FILTER (WHERE verified IS NOT TRUE) AS n_other,
+       avg(overall) FILTER (WHERE verified) AS mean_verified,
+       avg(overall) FILTER (WHERE verified IS NOT TRUE) AS mean_other
+FROM product_reviews GROUP BY category
+"""
