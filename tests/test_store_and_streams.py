@@ -162,3 +162,17 @@ def test_item_request_counts_update_mode(spark, folder):
     assert run() == {1: 2, 2: 1}
     _write_messages(spark, src, "m2", [(0, 4, "2026-03-02 00:00:03", "2")])
     assert run() == {1: 2, 2: 2}
+
+
+def test_batch_token_counts_do_not_carry_over(spark, folder):
+    src = os.path.join(folder, "src")
+    os.makedirs(src)
+    store = TableStore(spark, os.path.join(folder, "store"))
+    msgs = os.path.join(folder, "ck")
+    _write_messages(spark, src, "m0", [(0, 0, "2026-03-02 00:00:00", "a b a")])
+    _write_messages(spark, src, "m1", [(0, 1, "2026-03-02 00:00:01", "b c"),
+                                       (0, 2, "2026-03-02 00:00:01", None)])
+    stream = read_message_stream(spark, src + "/*", options={"maxFilesPerTrigger": 1})
+    J.start_batch_token_counts(stream, store, msgs, trigger=ONCE).awaitTermination()
+    got = sorted((r.batch_id, r.token, r.n) for r in store.read_log("batch_token_counts").collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
