@@ -140,7 +140,11 @@ def test_serving_uses_new_run_without_restart(spark, folder):
     log = sorted((r.offset, r.item_id) for r in store.read_log("live_recs_log").collect())
     assert log == [(0, "P2"), (2, "P3")]
     assert store.read_log("invalid_requests").count() == 1
-    latest = {r.item_id: (r.n_times, r.time_ms) for r in store.read("live_recs").collect()}
+    latest = {r.item_id: (r.n_times, r.time_ms) for r in J.read_latest(store, "live_recs").collect()}
+    J.compact_latest(store, "live_recs")
+    compacted = {r.item_id: (r.n_times, r.time_ms)
+                 for r in J.read_latest(store, "live_recs").collect()}
+    assert compacted == latest
     assert latest == {"P2": (1, 1772409600000), "P3": (1, 1772409602000)}
 
 
