@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv"}
@@ -112,11 +113,17 @@ class TableStore:
         """All batches of a log, with the ``batch_id`` they were written under."""
         reader = self.spark.read.format(self.fmt).options(**self.options)
         path = f"{self.root}/{name}/log"
+        reader_schema = None
         if schema is not None:
-            from pyspark.sql import types as T
-            reader = reader.schema(T.StructType(
-                list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
-        return reader.option("basePath", path).load(f"{path}/batch_id=*")
+            reader_schema = T.StructType(
+                list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+            reader = reader.schema(reader_schema)
+        try:
+            return reader.option("basePath", path).load(f"{path}/batch_id=*")
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], reader_schema)
 
     # -- tables published together ----------------------------------------
     def begin_run(self) -> str:

@@ -180,3 +180,9 @@ def test_batch_token_counts_do_not_carry_over(spark, folder):
     J.start_batch_token_counts(stream, store, msgs, trigger=ONCE).awaitTermination()
     got = sorted((r.batch_id, r.token, r.n) for r in store.read_log("batch_token_counts").collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
+
+
+def test_missing_log_reads_empty_with_schema(spark, folder):
+    store = TableStore(spark, folder)
+    df = store.read_log("never_written", LINE_SCHEMA)
+    assert df.count() == 0 and df.columns == ["received_at", "value", "batch_id"]
