@@ -224,7 +224,7 @@ def _bucket_kernel(threshold: float):
 
 
 def approx_similar_items(vectors: DataFrame, threshold: float = 0.4, seed: int = 42,
-                         bits: int = 8, recall: float = 0.97,
+                         bits: int = 6, recall: float = 0.97,
                          block_size: int = 2048) -> DataFrame:
     """Most pairs above ``threshold`` without scoring every pair.
 
@@ -234,7 +234,9 @@ def approx_similar_items(vectors: DataFrame, threshold: float = 0.4, seed: int =
     bucket by bucket, and every returned pair is rescored exactly and kept
     only above the threshold, in both directions.  ``bands`` is chosen so a
     pair right at the threshold is found with probability ``recall``;
-    pairs above it are found more often.
+    pairs above it are found more often.  At a low threshold such as 0.4
+    the cost is mostly the copy of every vector per band, so the default
+    uses short bands (6 bits, 54 bands) rather than selective ones.
     """
     bands = lsh_bands(threshold, bits, recall)
     u = usable_vectors(vectors).withColumn("dim", F.size("features"))
