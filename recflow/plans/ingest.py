@@ -20,8 +20,8 @@ def ingest_job(reviews: DataFrame, products: DataFrame, store: TableStore) -> Da
     metadata rows, whole-row duplicates removed.  Both tables replace their
     earlier contents only when the new write has completed.
     """
-    store.overwrite(C.project_ratings(reviews), "ratings")
-    store.overwrite(C.ingest_catalog(reviews, products), "catalog")
+    store.overwrite(C.project_ratings(reviews), "ratings", RATING_SCHEMA)
+    store.overwrite(C.ingest_catalog(reviews, products), "catalog", CATALOG_SCHEMA)
     return store.read("catalog", CATALOG_SCHEMA)
 
 
@@ -127,9 +127,10 @@ def clean_ingested_tables(spark: SparkSession, tables: str) -> DataFrame:
     reviews = t.reviews()
     store = TableStore(spark, scratch_path(spark, "clean"))
     cleaned = C.clean_catalog(C.ingest_catalog(reviews, t.products()))
-    store.overwrite(cleaned, "clean_catalog")
+    store.overwrite(cleaned, "clean_catalog", CATALOG_SCHEMA)
     kept = store.read("clean_catalog", CATALOG_SCHEMA)
-    store.overwrite(C.clean_ratings(C.project_ratings(reviews), kept), "clean_ratings")
+    store.overwrite(C.clean_ratings(C.project_ratings(reviews), kept), "clean_ratings",
+                    RATING_SCHEMA)
     return store.read("clean_ratings", RATING_SCHEMA)
 
 
@@ -256,7 +257,7 @@ def overwrite_ratings_table(spark: SparkSession, tables: str) -> DataFrame:
     reviews = TableFolder(spark, tables).reviews()
     store = TableStore(spark, scratch_path(spark, "ratings"))
     for _ in range(2):
-        store.overwrite(C.project_ratings(reviews), "ratings")
+        store.overwrite(C.project_ratings(reviews), "ratings", RATING_SCHEMA)
     return store.read("ratings", RATING_SCHEMA)
 
 

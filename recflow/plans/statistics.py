@@ -83,7 +83,7 @@ WHERE rank <= 20
 def refresh_item_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Store ratings, then run the statistics job over the stored table."""
     store = TableStore(spark, scratch_path(spark, "stats"))
-    store.overwrite(_ratings(spark, tables), "ratings")
+    store.overwrite(_ratings(spark, tables), "ratings", RATING_SCHEMA)
     return statistics_job(store)
 
 

@@ -66,8 +66,14 @@ class TableStore:
         return sorted(r.value for r in rows)
 
     # -- single tables ---------------------------------------------------
-    def overwrite(self, df: DataFrame, name: str) -> str:
-        """Replace the contents of ``name``; returns the new version id."""
+    def overwrite(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> str:
+        """Replace the contents of ``name``; returns the new version id.
+
+        With ``schema`` the rows are written with exactly the declared
+        columns, in order and with their declared types.
+        """
+        if schema is not None:
+            df = conform(df, schema)
         if not self._is_files():
             (df.write.format(self.fmt).options(**self._external(name))
              .mode("overwrite").save())
@@ -159,6 +165,11 @@ class TableStore:
             .load(f"{self.root}/_runs/{run}/{name}")
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with exactly the columns of ``schema``, cast to their types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write JSON lines into a new folder; fails without writing if it exists."""
     df.write.mode("errorifexists").json(path)
