@@ -59,11 +59,17 @@ class TableStore:
          .coalesce(1).write.mode("overwrite").text(f"{folder}/_commits/{version}"))
 
     def _versions(self, folder: str) -> list[str]:
+        """Committed versions under ``folder``, oldest first.
+
+        Markers are found by listing files (``inputFiles``), which runs no
+        Spark job.
+        """
         try:
-            rows = self.spark.read.text(f"{folder}/_commits/*").distinct().collect()
+            files = self.spark.read.text(f"{folder}/_commits/*").inputFiles()
         except AnalysisException:
             return []
-        return sorted(r.value for r in rows)
+        marker = "/_commits/"
+        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 
     # -- single tables ---------------------------------------------------
     def overwrite(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> str:
