@@ -168,7 +168,7 @@ def lsh_bands(threshold: float, bits: int, recall: float) -> int:
     return max(1, math.ceil(math.log(1.0 - recall) / math.log(1.0 - hit)))
 
 
-def _signature_mapper(seed: int, bits: int, bands: int):
+def _signature_mapper(seed: int, bits: int, bands: int, with_features: bool = True):
     weights = (1 << np.arange(bits, dtype=np.int64))
 
     def mapper(batches):
@@ -180,38 +180,52 @@ def _signature_mapper(seed: int, bits: int, bands: int):
                 signs = (mats @ planes) > 0
                 keys = signs.reshape(len(part), bands, bits).astype(np.int64) @ weights
                 n = len(part)
-                yield pd.DataFrame({
-                    "item_idx": np.repeat(part["item_idx"].to_numpy(dtype=np.int64), bands),
-                    "features": np.repeat(part["features"].to_numpy(), bands),
-                    "dim": np.full(n * bands, int(dim), dtype=np.int32),
-                    "band": np.tile(np.arange(bands, dtype=np.int32), n),
-                    "key": keys.reshape(-1)})
+                cols = {"dim": np.full(n * bands, int(dim), dtype=np.int32),
+                        "band": np.tile(np.arange(bands, dtype=np.int32), n),
+                        "key": keys.reshape(-1)}
+                if with_features:
+                    cols = {"item_idx": np.repeat(part["item_idx"].to_numpy(dtype=np.int64),
+                                                  bands),
+                            "features": np.repeat(part["features"].to_numpy(), bands),
+                            **cols}
+                yield pd.DataFrame(cols)
     return mapper
 
 
 def _bucket_kernel(threshold: float):
-    def score_bucket(ids, mats, norms):
-        rough = (mats @ mats.T) / np.outer(norms, norms)
-        li, ri = np.nonzero(np.triu(rough > threshold - 1e-9, k=1))
+    def score(ids_a, mats_a, norms_a, ids_b, mats_b, norms_b, same: bool):
+        rough = (mats_a @ mats_b.T) / np.outer(norms_a, norms_b)
+        mask = rough > threshold - 1e-9
+        if same:
+            mask = np.triu(mask, k=1)
+        li, ri = np.nonzero(mask)
         # Rescore each candidate row by row so a pair gets the same value in
         # every bucket it falls into, whatever the bucket's shape.
-        exact = np.einsum("ij,ij->i", mats[li], mats[ri]) / (norms[li] * norms[ri])
+        exact = np.einsum("ij,ij->i", mats_a[li], mats_b[ri]) / (norms_a[li] * norms_b[ri])
         keep = exact > threshold
-        a, b = ids[li][keep], ids[ri][keep]
+        a, b = ids_a[li][keep], ids_b[ri][keep]
         return np.minimum(a, b), np.maximum(a, b), exact[keep]
 
     def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = int(key[3]), int(key[4])
         pdf = pdf.sort_values("key", kind="stable")
         keys = pdf["key"].to_numpy()
+        subs = pdf["sub"].to_numpy()
         ids = pdf["item_idx"].to_numpy(dtype=np.int64)
         mats = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
         norms = np.sqrt(np.einsum("ij,ij->i", mats, mats))
         bounds = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
         out_a, out_b, out_s = [], [], []
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            if hi - lo < 2:
+        for start, stop in zip(bounds[:-1], bounds[1:]):
+            if lo == hi:
+                left = right = np.arange(start, stop)
+            else:
+                part = np.arange(start, stop)
+                left, right = part[subs[part] == lo], part[subs[part] == hi]
+            if len(left) == 0 or len(right) == 0 or (lo == hi and len(left) < 2):
                 continue
-            a, b, sc = score_bucket(ids[lo:hi], mats[lo:hi], norms[lo:hi])
+            a, b, sc = score(ids[left], mats[left], norms[left],
+                             ids[right], mats[right], norms[right], lo == hi)
             out_a.append(a)
             out_b.append(b)
             out_s.append(sc)
@@ -250,11 +264,27 @@ def approx_similar_items(vectors: DataFrame, threshold: float = 0.4, seed: int =
     pair_schema = T.StructType([T.StructField("a", T.LongType()),
                                 T.StructField("b", T.LongType()),
                                 T.StructField("score", T.DoubleType())])
-    # Buckets are scored in groups of about ``block_size`` vectors per band,
-    # so the number of Python groups stays small and each stays bounded.
+    # Small buckets are packed into groups of about ``block_size`` vectors
+    # per band; a bucket larger than ``block_size`` (many vectors with one
+    # signature) is split into sub-blocks and scored block pair by block
+    # pair, so no task ever holds more than two sub-blocks of one bucket.
+    # The bucket-size table has at most bands x 2^bits rows per vector length.
     groups = max(1, math.ceil(u.count() / block_size))
-    signed = signed.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(groups)))
-    pairs = (signed.groupBy("dim", "band", "chunk")
+    keys_only = u.mapInPandas(_signature_mapper(seed, bits, bands, with_features=False),
+                              "dim int, band int, key long")
+    sizes = (keys_only.groupBy("dim", "band", "key").count()
+             .withColumn("nsub", F.ceil(F.col("count") / F.lit(block_size)).cast("int"))
+             .drop("count"))
+    chunk = F.when(F.col("nsub") == 1, F.pmod(F.xxhash64("key"), F.lit(groups))) \
+        .otherwise(F.lit(groups) + F.col("key"))
+    spread = (signed.join(F.broadcast(sizes), ["dim", "band", "key"])
+              .withColumn("sub", F.pmod(F.xxhash64("item_idx"), F.col("nsub")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("nsub") - 1)))
+              .withColumn("chunk", chunk)
+              .withColumn("lo", F.least("sub", "other"))
+              .withColumn("hi", F.greatest("sub", "other"))
+              .drop("other", "nsub"))
+    pairs = (spread.groupBy("dim", "band", "chunk", "lo", "hi")
              .applyInPandas(_bucket_kernel(threshold), pair_schema)
              .dropDuplicates(["a", "b"]))
     return (pairs.select(F.col("a").alias("item_idx"), F.col("b").alias("rec_idx"), "score")

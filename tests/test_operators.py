@@ -78,6 +78,15 @@ def test_approx_is_exact_subset_with_recall(random_vectors):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
 
 
+def test_approx_splits_large_buckets_without_changing_pairs(random_vectors):
+    # Two-bit bands make buckets of ~75 vectors, far above a 16-vector block.
+    split = Sim.approx_similar_items(random_vectors, 0.4, bits=2, block_size=16).collect()
+    whole = Sim.approx_similar_items(random_vectors, 0.4, bits=2, block_size=4096).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, whole))
+    exact = {(r.item_idx, r.rec_idx) for r in Sim.similar_items(random_vectors, 0.4).collect()}
+    assert {(r.item_idx, r.rec_idx) for r in split} <= exact
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """40 users and 20 items in two groups: own group rated 5, the other 1."""
