@@ -72,9 +72,10 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
                           E.index_catalog(C.ingest_catalog(reviews, products), items))
     stored_edges = store.read_run("item_edges", run)
     store.write_run_table(run, "item_neighbors", Sim.neighbor_lists(stored_edges))
-    store.write_run_table(run, "serving_rows", Sv.recommendation_rows(
-        stored_edges, store.read_run("indexed_catalog", run))
-        .withColumn("run_id", F.lit(run)))
+    rows = (Sv.recommendation_rows(stored_edges, store.read_run("indexed_catalog", run))
+            .withColumn("run_id", F.lit(run))
+            .withColumn("bucket", Sv.serving_bucket(F.col("item_idx"))))
+    store.write_run_table(run, "serving_rows", rows.repartition("bucket"), ["bucket"])
     store.commit_run(run)
     return run
 

@@ -72,7 +72,8 @@ class TableStore:
         return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 
     # -- single tables ---------------------------------------------------
-    def overwrite(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> str:
+    def overwrite(self, df: DataFrame, name: str, schema: T.StructType | None = None,
+                  partition_by: list[str] | None = None) -> str:
         """Replace the contents of ``name``; returns the new version id.
 
         With ``schema`` the rows are written with exactly the declared
@@ -85,8 +86,10 @@ class TableStore:
              .mode("overwrite").save())
             return ""
         version = new_version()
-        df.write.format(self.fmt).options(**self.options).mode("errorifexists") \
-            .save(f"{self.root}/{name}/v={version}")
+        writer = df.write.format(self.fmt).options(**self.options).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.root}/{name}/v={version}")
         self._commit(f"{self.root}/{name}", version)
         return version
 
@@ -142,9 +145,12 @@ class TableStore:
         """Start a run; its tables stay invisible to readers until committed."""
         return new_version()
 
-    def write_run_table(self, run: str, name: str, df: DataFrame) -> None:
-        df.write.format(self.fmt).options(**self.options).mode("errorifexists") \
-            .save(f"{self.root}/_runs/{run}/{name}")
+    def write_run_table(self, run: str, name: str, df: DataFrame,
+                        partition_by: list[str] | None = None) -> None:
+        writer = df.write.format(self.fmt).options(**self.options).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.root}/_runs/{run}/{name}")
 
     def commit_run(self, run: str) -> None:
         """Make every table of ``run`` visible at once."""
