@@ -73,9 +73,8 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     stored_edges = store.read_run("item_edges", run)
     store.write_run_table(run, "item_neighbors", Sim.neighbor_lists(stored_edges))
     rows = (Sv.recommendation_rows(stored_edges, store.read_run("indexed_catalog", run))
-            .withColumn("run_id", F.lit(run))
-            .withColumn("bucket", Sv.serving_bucket(F.col("item_idx"))))
-    store.write_run_table(run, "serving_rows", rows.repartition("bucket"), ["bucket"])
+            .withColumn("run_id", F.lit(run)))
+    store.write_run_table(run, "serving_rows", Sv.bucketed_rows(rows), ["bucket"])
     store.commit_run(run)
     return run
 
