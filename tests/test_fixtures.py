@@ -136,3 +136,23 @@ def test_requests_and_serving(spark, reviews, products, vectors):
 def test_split_tokens(spark, line, want):
     df = spark.createDataFrame([(line,)], "v string")
     assert df.select(split_tokens(F.col("v"), ",").alias("t")).first().t == want
+
+
+@pytest.mark.parametrize("value,want", [
+    ("7", 7), ("+4", 4), ("-1", -1), (" 7", 7), ("\t12\n", 12), ("0007", 7),
+    ("2147483647", 2147483647), ("-2147483648", -2147483648), ("2147483648", None),
+    ("", None), ("   ", None), ("1.0", None), ("1e3", None), ("0x1F", None),
+    ("١٢", None), ("１", None), ("12 34", None), ("+-1", None),
+    ("--1", None), ("abc", None), ("7\u00a0", None), ("7 ", 7), (None, None)])
+def test_parse_index_cases(spark, value, want):
+    from recflow.functions.columns import parse_index
+    df = spark.createDataFrame([(value,)], "v string")
+    assert df.select(parse_index(F.col("v")).alias("i")).first().i == want
+
+
+def test_tokens_compare_exactly(spark):
+    from recflow.operators.tokens import token_counts
+    # Composed and decomposed forms of one letter, and case variants.
+    lines = spark.createDataFrame([("café,café,amp,Amp,AMP, amp",)], "value string")
+    got = {r.token: r.n for r in token_counts(lines).collect()}
+    assert got == {"café": 1, "café": 1, "amp": 1, "Amp": 1, "AMP": 1, " amp": 1}
