@@ -122,7 +122,7 @@ def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None
 
 
 def similar_items_crossjoin(vectors: DataFrame, threshold: float = 0.4) -> DataFrame:
-    """Brute-force reference for :func:`similar_items` on small inputs only.
+    """Brute-force version of :func:`similar_items` for small inputs only.
 
     Scores every ordered pair with the SQL cosine expression.  Quadratic
     and unblocked: it exists to cross-check the blocked kernel in tests.
