@@ -146,3 +146,11 @@ def verified_rating_gap(reviews: DataFrame) -> DataFrame:
         F.avg(F.when(verified, F.col("overall"))).alias("mean_verified"),
         F.avg(F.when(~verified | F.col("verified").isNull(), F.col("overall")))
         .alias("mean_other"))
+
+
+def category_monthly_trend(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean rating per category per UTC calendar month."""
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    return (reviews.where(F.col("unixReviewTime").isNotNull())
+            .groupBy("category", F.trunc(day, "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("mean_rating")))

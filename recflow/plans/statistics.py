@@ -214,3 +214,16 @@ SELECT category,
        avg(overall) FILTER (WHERE verified IS NOT TRUE) AS mean_other
 FROM product_reviews GROUP BY category
 """
+
+
+def category_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a category's ratings drift: reviews and mean rating per month."""
+    return St.category_monthly_trend(TableFolder(spark, tables).reviews())
+
+
+CATEGORY_MONTHLY_TREND_SQL = """
+SELECT category,
+       CAST(date_trunc('month', CAST(to_timestamp(unixReviewTime) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS n_reviews, avg(overall) AS mean_rating
+FROM product_reviews WHERE unixReviewTime IS NOT NULL GROUP BY 1, 2
+"""
