@@ -61,7 +61,9 @@ def skew_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inn
     if hot is None:
         hot = hot_keys(big, keys)
     hot = F.broadcast(hot.withColumn("_sj_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Map columns cannot be hashed; every other column takes part.
+    hashable = [c for c, t in big.dtypes if not t.startswith("map")] or keys
+    row_hash = F.xxhash64(*[F.col(c) for c in hashable])
     big_s = (big.join(hot, keys, "left")
              .withColumn("_sj_salt", F.when(F.col("_sj_hot"),
                                             F.pmod(row_hash, F.lit(salt_buckets)))

@@ -36,6 +36,14 @@ def test_skew_join_matches_plain_join(spark):
         assert got == want, how
 
 
+def test_skew_join_with_map_column(spark):
+    big = spark.range(0, 200).select((F.col("id") % 2).alias("k"),
+                                     F.create_map(F.lit("c"), F.col("id").cast("string")).alias("m"))
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, w string")
+    got = skew_join(big, small, ["k"], "inner", salt_buckets=4, hot=small.select("k"))
+    assert got.count() == 200
+
+
 @pytest.fixture(scope="module")
 def random_vectors(spark):
     rng = np.random.default_rng(7)
