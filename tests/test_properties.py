@@ -59,3 +59,20 @@ def test_parse_index_matches_rule(spark, values):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(values)], "i int, v string")
     got = {r.i: r.p for r in df.select("i", parse_index(F.col("v")).alias("p")).collect()}
     assert all(got[i] == index_of(v) for i, v in enumerate(values))
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.integers(min_value=0, max_value=5), min_size=1, max_size=300),
+       parts=st.integers(min_value=1, max_value=9))
+def test_global_positions_match_single_task_ranking(spark, keys, parts):
+    from pyspark.sql import Window
+
+    from recflow.operators.ranking import global_positions
+    df = spark.createDataFrame([(k, f"id{i:04d}") for i, k in enumerate(keys)],
+                               "k int, s string").repartition(parts)
+    order = [F.col("k").desc(), F.col("s").asc()]
+    got = {r.s: r.pos for r in global_positions(df, order, "pos", 1).collect()}
+    want = {r.s: r.pos for r in df.withColumn(
+        "pos", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
