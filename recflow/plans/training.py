@@ -18,6 +18,7 @@ from recflow.operators import encoding as E
 from recflow.operators import factorization as Fz
 from recflow.operators import serving as Sv
 from recflow.operators import similarity as Sim
+from recflow.operators.joins import hot_keys_from_counts, skew_join
 from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
@@ -139,3 +140,32 @@ def als_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     triples = triples.where(~F.isnan("rating"))
     is_test = ((F.col("user_idx") + 3 * F.col("item_idx")) % 5) == 0
     return Fz.holdout_rmse(triples, is_test)
+
+
+def als_time_holdout_rmse(spark: SparkSession, tables: str, share: float = 0.9) -> DataFrame:
+    """Hold-out error when the model is trained on the past and tested on the future.
+
+    The cutoff is the approximate ``share`` quantile of review time
+    (``percentile_approx``, computed in one distributed pass); ratings up to
+    it train, later ones test.  A global cutoff needs no per-reviewer window,
+    so a reviewer with a huge history does not land in one task.
+    """
+    reviews = TableFolder(spark, tables).reviews()
+    users = E.user_dictionary(reviews)
+    items = E.item_dictionary(reviews)
+    rows = (reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()
+                          & F.col("overall").isNotNull() & ~F.isnan("overall")
+                          & F.col("unixReviewTime").isNotNull())
+            .select(F.col("reviewerID").alias("user_id"), F.col("asin").alias("item_id"),
+                    F.col("overall").alias("rating"), "unixReviewTime"))
+    indexed = skew_join(rows, items.select("item_id", "item_idx"), ["item_id"],
+                        hot=hot_keys_from_counts(items, ["item_id"], "n_ratings"))
+    indexed = skew_join(indexed, users.select("user_id", "user_idx"), ["user_id"],
+                        hot=hot_keys_from_counts(users, ["user_id"], "n_ratings"))
+    cutoff = rows.agg(F.percentile_approx("unixReviewTime", share)).first()[0]
+    if cutoff is None:
+        return spark.createDataFrame([], "n_train bigint, n_test bigint, "
+                                         "baseline_rmse double, rmse double")
+    triples = indexed.select("user_idx", "item_idx", "rating",
+                             (F.col("unixReviewTime") > F.lit(cutoff)).alias("_later"))
+    return Fz.holdout_rmse(triples, F.col("_later"))

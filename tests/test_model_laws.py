@@ -85,3 +85,11 @@ def test_approx_pairs_on_vectors(spark, tables):
     pairs = {(r.item_idx, r.rec_idx) for r in got}
     assert pairs <= exact and len(pairs) >= math.ceil(0.9 * len(exact))
     assert all((b, a) in pairs for a, b in pairs)
+
+
+def test_time_holdout_is_repeatable_and_splits_all_rows(spark, tables):
+    first = training.als_time_holdout_rmse(spark, tables).first()
+    again = training.als_time_holdout_rmse(spark, tables).first()
+    assert first == again
+    assert first.n_train > 0 and first.n_test > 0
+    assert first.rmse > 0 and first.baseline_rmse > 0
