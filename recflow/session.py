@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that cut lineage (dense ids, rankings) are deleted once no
+    # DataFrame refers to them, so the shared folder does not fill up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
