@@ -5,7 +5,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from recflow.sources.schemas import LINE_SCHEMA, REQUEST_SCHEMA
 from recflow.sources.store import TableStore, export_json
