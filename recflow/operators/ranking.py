@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recflow.session import checkpoint_root
+
 _SHIFT = 33  # monotonically_increasing_id = partition index << 33 | place
 
 
@@ -25,6 +27,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str,
     ``order`` must be a total order over the rows (end it with a unique key)
     for the positions to be repeatable.  Requires a checkpoint directory.
     """
+    checkpoint_root(df.sparkSession)  # raises early where no shared folder is known
     tagged = (df.orderBy(*order)
               .withColumn("_rk_part", F.spark_partition_id())
               .withColumn("_rk_mono", F.monotonically_increasing_id())

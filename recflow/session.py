@@ -8,6 +8,8 @@ filesystem named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,18 +45,21 @@ def build_session(app_name: str = "recflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``SparkContext.getCheckpointDir()`` (set by
-    ``spark.checkpoint.dir`` or ``setCheckpointDir``).  Raises when unset:
-    a job that must cut lineage or keep stream state cannot run without it.
+    ``spark.checkpoint.dir`` or ``setCheckpointDir`` names it.  Where neither
+    did, a session whose driver and executors are one local process gets a
+    temporary folder.  On a cluster that folder would be another one on every
+    machine, so there the call raises.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir to a shared "
-            "folder (or call sparkContext.setCheckpointDir) before running "
-            "jobs that materialise intermediate results.")
+        if re.fullmatch(r"local(\[.*\])?", context.master) is None:
+            raise RuntimeError(
+                "No checkpoint directory: set spark.checkpoint.dir to a shared "
+                "folder (or call sparkContext.setCheckpointDir) before running "
+                "jobs that materialise intermediate results.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="recflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
