@@ -61,7 +61,7 @@ def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _repeated_words(words: Words) -> np.ndarray:
     """Per text, the words in three-word runs that occur twice or more in it."""
-    hashes, text = windows(words, 3)
+    hashes, text = windows(words.hashes, words.bounds, 3)
     order = np.lexsort((hashes, text))
     same = (np.diff(text[order]) == 0) & (hashes[order][1:] == hashes[order][:-1])
     again = np.append(False, same) | np.append(same, False)

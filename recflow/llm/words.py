@@ -126,20 +126,26 @@ def split_words(texts: pa.Array, fold_case: bool = False, lines: bool = False) -
     return words
 
 
-def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``size`` words and the text each run is in.
+def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words, and the text each run is in.
 
-    A text with fewer words, but at least one, gives one run of all of them.
+    Text ``i`` owns the words ``bounds[i]`` to ``bounds[i + 1]``.  With fewer
+    words than ``size``, but at least one, all of them make one run.
     """
-    count = np.diff(words.bounds)
+    count = np.diff(bounds)
     runs = np.where(count >= size, count - size + 1, np.minimum(count, 1))
     text = np.repeat(np.arange(len(count)), runs)
-    first = (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
-             + words.bounds[:-1][text])
-    padded = np.concatenate([words.hashes, np.zeros(size, _U64)])
-    limit = words.bounds[1:][text]
-    out = np.zeros(len(text), _U64)
+    first = np.arange(len(text)) + np.repeat(bounds[:-1] - (np.cumsum(runs) - runs), runs)
+    padded = np.append(hashes, np.zeros(size, _U64))
+    rolled, factor = np.zeros(len(hashes), _U64), 1
     for step in range(size):
-        at = first + step
-        out = mix(out * _U64(_ODD) + np.where(at < limit, padded[at], _U64(step + 1)))
-    return out, text
+        factor = factor * _ODD % (1 << 64)
+        rolled += padded[step:step + len(hashes)] * _U64(factor)
+    out = rolled[first]
+    for at in np.flatnonzero((count > 0) & (count < size)).tolist():
+        total, factor = count[at].item(), 1
+        for value in hashes[bounds[at]:bounds[at + 1]].tolist():
+            factor = factor * _ODD % (1 << 64)
+            total += value * factor
+        out[np.searchsorted(text, at)] = total % (1 << 64)
+    return mix(out), text
