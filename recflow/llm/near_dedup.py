@@ -21,12 +21,11 @@ import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm.sets import SetGroup, components, in_blocks, list_array, prefix_sizes, runs
+from recflow.llm.sets import SetGroup, compare_units, components, in_blocks, list_array, prefix_sizes, runs
 from recflow.llm.staging import staged
 from recflow.llm.words import chunks, mix, split_words, windows
 
@@ -152,14 +151,14 @@ def _ranked(percent: int) -> Callable:
     return run
 
 
-def _compare(percent: int) -> Callable:
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "doc"], ignore_index=True)
-        root = SetGroup(group["size"], group.prefix, group.shared, percent).components()
-        docs = group.doc.to_numpy()
+def _links(percent: int) -> Callable:
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        root = SetGroup(rows, percent).components()
+        docs = rows["doc"].to_numpy()
         moved = root != np.arange(len(root))
-        return pd.DataFrame({"a": docs[moved], "b": docs[root[moved]]})
-    return run
+        return pa.RecordBatch.from_arrays([pa.array(docs[moved]), pa.array(docs[root[moved]])],
+                                          ["a", "b"])
+    return compare
 
 
 def duplicate_groups(documents: DataFrame, words: int = NGRAM_WORDS,
@@ -193,8 +192,9 @@ def duplicate_groups(documents: DataFrame, words: int = NGRAM_WORDS,
              .where("n > 1"))
     maybe = start.join(meets, "ngram").select(F.col("doc").alias("a"), "b")
     units = staged(in_blocks(components(maybe, "candidates")), "candidate-groups")
-    links = (sets.select("doc", "size", "prefix", "shared").join(units, F.col("doc") == F.col("node"))
-             .groupBy("root", "pair").applyInPandas(_compare(percent), "a long, b long"))
+    members = sets.join(units, F.col("doc") == F.col("node")).select("doc", "size", "prefix", "shared",
+                                                                     "unit")
+    links = compare_units(members, ["size", "doc"], _links(percent), "a long, b long")
     groups = components(links.unionByName(copies), "duplicates")
 
     def number(key: Column) -> Column:

@@ -144,6 +144,21 @@ def quality_rules(documents: DataFrame, model: bytes, bands: dict[str, Band] | N
     return documents.select("doc_id", "text", "lang").mapInArrow(run, f"doc_id {kind}, {SCHEMA}")
 
 
+def passing_documents(documents: DataFrame, model: bytes, bands: dict[str, Band] | None = None,
+                      other: Band = OTHER_BAND) -> DataFrame:
+    """The rows of ``documents`` that :func:`quality_rules` keeps, with all their columns."""
+    bands = BANDS if bands is None else bands
+    model = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(model.value)
+        for batch in batches:
+            for rows in chunks(batch, "text"):
+                yield rows.filter(pa.array(judge(rows, encoder, bands, other)[-1]))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every document of ``documents``."""
     documents = spark.read.parquet(os.path.join(tables, "documents.parquet"))

@@ -8,15 +8,20 @@ their first few, so only sets that meet there are compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recflow.llm.staging import staged
+from recflow.llm.words import mix
 
 LARGEST_GROUP = 2000  # sets compared in one task; larger groups are split into pairs of blocks
 COMPARED_AT_ONCE = 64
+SETS_AT_ONCE = 4000
 _CLASSES = 16
 
 
@@ -41,29 +46,31 @@ def runs(*keys: np.ndarray) -> np.ndarray:
 class SetGroup:
     """Sets that may be linked, compared with each other in memory.
 
-    ``shared`` has, per set, the tokens that other sets hold too, rarest first;
-    ``sizes`` counts all its tokens and ``prefixes`` how many of ``shared``
-    belong to the prefix.
+    ``rows`` has, per set, ``size`` (all its tokens), ``shared`` (those that
+    other sets may hold too, rarest first), ``prefix`` (how many of these must
+    be looked at) and ``unit``.  Only sets of one unit are compared.
     """
 
-    def __init__(self, sizes, prefixes, shared, percent: int):
+    def __init__(self, rows: pa.Table, percent: int):
         self.percent = percent
-        self.sizes = np.asarray(sizes, np.int64)
-        self.count = np.fromiter(map(len, shared), np.int64, len(shared))
-        flat = np.concatenate([np.asarray(s, np.int64) for s in shared])
+        self.sizes, self.prefixes, unit = (rows[c].to_numpy().astype(np.int64)
+                                           for c in ("size", "prefix", "unit"))
+        shared = rows["shared"].combine_chunks()
+        self.count = pc.list_value_length(shared).to_numpy().astype(np.int64)
+        flat = shared.flatten().to_numpy()
         self.start = np.cumsum(self.count) - self.count
+        flat = mix(flat.view(np.uint64) ^ mix(np.repeat(unit, self.count).view(np.uint64)))
         tokens, self.flat = np.unique(flat, return_inverse=True)
-        owner = np.repeat(np.arange(len(shared)), self.count)
+        owner = np.repeat(np.arange(len(unit)), self.count)
         place = np.arange(len(flat)) - self.start[owner]
-        self.classes = np.zeros((len(shared), _CLASSES), np.int32)
-        np.add.at(self.classes, (owner, flat & (_CLASSES - 1)), 1)
-        first = place < np.asarray(prefixes)[owner]
+        kind = owner * _CLASSES + (flat % np.uint64(_CLASSES)).astype(np.int64)
+        self.classes = np.bincount(kind, minlength=len(unit) * _CLASSES).reshape(-1, _CLASSES)
+        first = place < self.prefixes[owner]
         order = np.argsort(self.flat[first], kind="stable")
         self.post_owner = owner[first][order]
         # Tokens of its own stand before a set's shared ones in the order.
         self.post_left = (self.count[owner] - place)[first][order]
         self.post_bounds = np.searchsorted(self.flat[first][order], np.arange(len(tokens) + 1))
-        self.prefixes = np.asarray(prefixes, np.int64)
         self.marks = np.zeros(len(tokens), bool)
 
     def candidates(self, one: int) -> np.ndarray:
@@ -164,8 +171,9 @@ def _tie(edges: DataFrame, which: Column, keep_centre: bool) -> DataFrame:
 def in_blocks(members: DataFrame) -> DataFrame:
     """Split the groups of ``members`` (``node``, ``root``) that are too large for one task.
 
-    Adds ``pair``.  A group within :data:`LARGEST_GROUP` is one unit.  In a
-    larger one every two blocks meet in a unit, so each pair of nodes does.
+    Returns ``node`` and ``unit``.  A group within :data:`LARGEST_GROUP` is one
+    unit.  In a larger one every two blocks meet in a unit, so each pair of
+    nodes does.  Nodes without company are left out.
     """
     counts = members.groupBy(F.col("root").alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.ceil(F.col("_n") / F.lit(LARGEST_GROUP / 2)).cast("int")
@@ -175,4 +183,27 @@ def in_blocks(members: DataFrame) -> DataFrame:
                     lambda k: F.concat_ws("-", F.least(k, mine), F.greatest(k, mine))))
     return (members.join(counts.where("_n > 1").withColumn("_blocks", blocks),
                          F.col("root") == F.col("_r"))
-            .select("node", "root", F.explode(pairs).alias("pair")))
+            .select("node", "root", F.explode(pairs).alias("_pair"))
+            .select("node", F.xxhash64("root", "_pair").alias("unit")))
+
+
+def compare_units(sets: DataFrame, order: list[str], compare: Callable[[pa.Table], pa.RecordBatch],
+                  schema: str) -> DataFrame:
+    """Run ``compare`` on the rows of ``sets``, whole units at a time, each sorted by ``order``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) < SETS_AT_ONCE:
+                continue
+            rows = pa.Table.from_batches(waiting)
+            unit = rows["unit"].to_numpy()
+            whole = int(np.searchsorted(unit, unit[-1]))  # the last unit may go on
+            if whole:
+                yield compare(rows.slice(0, whole).sort_by(by))
+            waiting = rows.slice(whole).to_batches()
+        if waiting:
+            yield compare(pa.Table.from_batches(waiting).sort_by(by))
+
+    by = [(c, "ascending") for c in order]
+    return sets.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)

@@ -142,10 +142,12 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
         factor = factor * _ODD % (1 << 64)
         rolled += padded[step:step + len(hashes)] * _U64(factor)
     out = rolled[first]
-    for at in np.flatnonzero((count > 0) & (count < size)).tolist():
-        total, factor = count[at].item(), 1
-        for value in hashes[bounds[at]:bounds[at + 1]].tolist():
+    short = np.flatnonzero((count > 0) & (count < size))
+    if len(short):
+        total, factor = np.zeros(len(short), _U64), 1
+        for step in range(size - 1):
             factor = factor * _ODD % (1 << 64)
-            total += value * factor
-        out[np.searchsorted(text, at)] = total % (1 << 64)
+            has = count[short] > step
+            total[has] += hashes[bounds[short[has]] + step] * _U64(factor)
+        out[np.searchsorted(text, short)] = total
     return mix(out), text
