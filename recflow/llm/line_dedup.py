@@ -32,8 +32,8 @@ NO_ID = -(1 << 63)  # stands for a null document id
 
 _U64 = np.uint64
 _CELL_BITS, _SLICES = 18, 16
-_DEALT = ("bucket int, docs array<long>, lines array<int>, tokens array<long>, all_docs array<long>, "
-          "all_lines array<int>, sign_a array<long>, sign_b array<long>")
+_DEALT = ("bucket int, docs array<long>, lines array<int>, sizes array<int>, tokens array<long>, "
+          "all_docs array<long>, all_lines array<int>, sign_a array<long>, sign_b array<long>")
 _LINE = "struct<doc:bigint,line:int>"
 
 
@@ -109,7 +109,12 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
                 sizes = np.diff(ends)
                 sign_a, sign_b = (np.diff(np.append(_U64(0), np.cumsum(mix(token ^ _U64(seed))))[ends])
                                   for seed in (1, 2))
-                early = np.arange(len(token)) - ends[line] < prefix_sizes(sizes, percent)[line]
+                # Of equal lines in these rows, only the first has to meet others.
+                order = np.lexsort((number, docs[text], sign_b, sign_a))
+                first = np.zeros(len(text), bool)
+                first[order[runs(sign_a[order], sign_b[order])] if len(order) else order] = True
+                look = np.where(first, prefix_sizes(sizes, percent), 0)
+                early = np.arange(len(token)) - ends[line] < look[line]
                 token, line = token[early], line[early]
                 edges = np.arange(buckets + 1)
                 bucket = (token % _U64(buckets)).astype(np.int64)
@@ -122,6 +127,7 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(edges[:-1], pa.int32()), list_array(docs[text[line]], at),
                      list_array(number[line].astype(np.int32), at),
+                     list_array(sizes[line].astype(np.int32), at),
                      list_array(token[order].view(np.int64), at),
                      list_array(docs[text[by_sign]], to),
                      list_array(number[by_sign].astype(np.int32), to),
@@ -131,31 +137,44 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
     return run
 
 
-def _stars(keys: list[np.ndarray], docs: np.ndarray, lines: np.ndarray):
-    """Ties every line of a group with equal ``keys`` to the first line of the group."""
-    order = np.lexsort((lines, docs, *keys))
-    docs, lines, keys = docs[order], lines[order], [k[order] for k in keys]
-    first = runs(*keys) if len(docs) else np.zeros(0, np.int64)
+def _stars(docs: np.ndarray, lines: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Ties every line of a group to the group's first; ``new`` marks where groups begin."""
+    first = np.flatnonzero(new)
     to = np.repeat(first, np.diff(np.append(first, len(docs))))
     edges = np.stack([docs, lines, docs[to], lines[to]])
     return edges[:, (docs != docs[to]) | (lines != lines[to])]
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [[b.column(c).flatten().to_numpy(zero_copy_only=False) for c in b.schema.names[1:]]
-             for b in batches]
-    if not parts:
-        return
-    docs, lines, tokens, all_docs, all_lines, sign_a, sign_b = map(np.concatenate, zip(*parts))
-    equal = _stars([sign_b, sign_a], all_docs, all_lines)
-    maybe = np.unique(_stars([tokens], docs, lines), axis=1)
-    flat = np.concatenate([equal, maybe], axis=1)
-    same = np.arange(flat.shape[1]) < equal.shape[1]
-    ends = [pa.StructArray.from_arrays([pa.array(flat[k]), pa.array(flat[k + 1].astype(np.int32))],
-                                       ["doc", "line"]) for k in (0, 2)]
-    table = pa.RecordBatch.from_arrays([*ends, pa.array(same)], ["a", "b", "same"])
-    for first in range(0, table.num_rows, 50_000):
-        yield table.slice(first, 50_000)
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    new = np.zeros(len(keys[0]), bool)
+    new[runs(*keys)] = True
+    return new
+
+
+def _meet(percent: int) -> Callable:
+    """Ties lines with the same signature, and lines of similar size that share a rare token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[b.column(c).flatten().to_numpy(zero_copy_only=False) for c in b.schema.names[1:]]
+                 for b in batches]
+        if not parts:
+            return
+        docs, lines, sizes, tokens, all_docs, all_lines, sign_a, sign_b = map(np.concatenate,
+                                                                              zip(*parts))
+        order = np.lexsort((all_lines, all_docs, sign_b, sign_a))
+        equal = _stars(all_docs[order], all_lines[order], _changes(sign_a[order], sign_b[order]))
+        order = np.lexsort((lines, docs, sizes, tokens))
+        sizes = sizes[order].astype(np.int64)
+        new = _changes(tokens[order])
+        new[1:] |= 100 * sizes[:-1] < percent * sizes[1:]  # no line before is long enough
+        maybe = np.unique(_stars(docs[order], lines[order], new), axis=1)
+        flat = np.concatenate([equal, maybe], axis=1)
+        same = np.arange(flat.shape[1]) < equal.shape[1]
+        ends = [pa.StructArray.from_arrays([pa.array(flat[k]), pa.array(flat[k + 1].astype(np.int32))],
+                                           ["doc", "line"]) for k in (0, 2)]
+        table = pa.RecordBatch.from_arrays([*ends, pa.array(same)], ["a", "b", "same"])
+        for first in range(0, table.num_rows, 50_000):
+            yield table.slice(first, 50_000)
+    return run
 
 
 def _fetch(words: int, percent: int, rarity) -> Callable:
@@ -205,7 +224,7 @@ def repeated_lines(documents: DataFrame, words: int = TOKEN_WORDS,
     rarity = spark.sparkContext.broadcast(token_rarity(keyed, words))
     edges = staged(keyed.mapInArrow(_deal(words, percent, rarity, buckets), _DEALT)
                    .repartitionById(buckets, F.col("bucket"))
-                   .mapInArrow(_meet, f"a {_LINE}, b {_LINE}, same boolean"), "line-edges")
+                   .mapInArrow(_meet(percent), f"a {_LINE}, b {_LINE}, same boolean"), "line-edges")
     copies = edges.where("same").select("a", "b")
     # The first of equal lines stands for all: it meets whatever its copies meet.
     maybe = edges.where("not same").select("a", "b").join(copies.select("a"), "a", "left_anti")
