@@ -231,7 +231,8 @@ def repeated_lines(documents: DataFrame, words: int = TOKEN_WORDS,
     units = staged(in_blocks(components(maybe, "line-candidates")), "line-groups")
     asked = (units.groupBy(F.col("node.doc").alias("doc"))
              .agg(F.collect_set("node.line").alias("asked")))  # at most a document's lines
-    whole = keyed.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
+    # What is asked for grows with the corpus: it is never broadcast, whatever it measures.
+    whole = keyed.join(asked.hint("merge"), "doc").select("doc", "text", "asked").mapInArrow(
         _fetch(words, percent, rarity),
         "doc long, line int, size int, prefix int, shared array<long>")
     members = whole.join(units.select("node.doc", "node.line", "unit"), ["doc", "line"])
