@@ -37,7 +37,8 @@ def _split(rows: DataFrame, digit: list[str], name: str) -> DataFrame:
     """
     groups = staged(rows.groupBy(*digit).count().where("count > 1").drop("count")
                     .withColumn("_next", F.monotonically_increasing_id()), f"{name}-groups")
-    groups = groups.select("_next", *[F.col(c).alias(f"_g{c}") for c in digit])
+    # The groups grow with the corpus: they are never broadcast, whatever they measure.
+    groups = groups.select("_next", *[F.col(c).alias(f"_g{c}") for c in digit]).hint("merge")
     same = reduce(Column.__and__, [F.col(c) == F.col(f"_g{c}") for c in digit])
     return rows.join(groups, same, "left").drop(*[f"_g{c}" for c in digit])
 
