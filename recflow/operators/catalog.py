@@ -80,7 +80,9 @@ def clean_ratings(ratings: DataFrame, catalog: DataFrame, fan_out: bool = False)
     does.  Hot products are salted so no single task receives all of their
     ratings.
     """
-    complete = ratings.na.drop(how="any")
+    complete = ratings
+    for column in ratings.columns:  # null only: na.drop would also drop NaN
+        complete = complete.where(F.col(column).isNotNull())
     if fan_out:
         keys = catalog.select("item_id")
         return skew_join(complete, keys, ["item_id"], "inner") \

@@ -80,6 +80,7 @@ def _block_kernel(threshold: float, top_k: int | None):
             left = np.flatnonzero(block == lo)
             right = np.flatnonzero(block == hi)
         scores = (mats[left] @ mats[right].T) / np.outer(norms[left], norms[right])
+        np.minimum(scores, 1.0, out=scores)  # rounding can carry a cosine past 1
         mask = scores > threshold
         if lo == hi:
             mask &= np.triu(np.ones_like(mask, dtype=bool), k=1)

@@ -89,8 +89,20 @@ def train_item_similarity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def item_factors(spark: SparkSession, tables: str) -> DataFrame:
-    _, _, _, model = fit_model(TableFolder(spark, tables).reviews())
-    return Fz.item_factors(model)
+    """A factor vector for every item of the dictionary; zeros without a usable rating."""
+    _, items, _, model = fit_model(TableFolder(spark, tables).reviews())
+    return Fz.with_unrated(Fz.item_factors(model), items, "item_idx", model.rank)
+
+
+def item_factors_cold_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Factors of every product with the number of ratings they were trained on."""
+    _, items, indexed, model = fit_model(TableFolder(spark, tables).reviews())
+    used = (E.rating_triples(indexed).where(~F.isnan("rating")).groupBy("item_idx")
+            .agg(F.count(F.lit(1)).alias("n_training")))
+    return (Fz.with_unrated(Fz.item_factors(model), items, "item_idx", model.rank)
+            .join(items.select("item_idx", "item_id"), "item_idx").join(used, "item_idx", "left")
+            .select("item_idx", "item_id", F.coalesce("n_training", F.lit(0)).alias("n_training"),
+                    "factors"))
 
 
 def als_similar_items_top20(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,8 +116,8 @@ def als_similar_items_top20(spark: SparkSession, tables: str) -> DataFrame:
 
 def recommend_for_users(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Top-k items per user; also stores the per-user lists as ``user_recs``."""
-    _, _, _, model = fit_model(TableFolder(spark, tables).reviews())
-    recs = Fz.recommend_for_users(model, k)
+    users, items, _, model = fit_model(TableFolder(spark, tables).reviews())
+    recs = Fz.recommend_for_users(model, users, items, k)
     store = TableStore(spark, scratch_path(spark, "user-recs"))
     store.overwrite(Fz.user_recommendation_lists(recs), "user_recs")
     stored = store.read("user_recs")
@@ -119,7 +131,7 @@ def user_recommendations_with_titles(spark: SparkSession, tables: str,
     t = TableFolder(spark, tables)
     reviews = t.reviews()
     users, items, _, model = fit_model(reviews)
-    recs = Fz.recommend_for_users(model, k)
+    recs = Fz.recommend_for_users(model, users, items, k)
     titles = (C.ingest_catalog(reviews, t.products())
               .where(F.col("title").isNotNull()).select("item_id", "title").distinct())
     return (recs.join(users.select("user_id", "user_idx"), "user_idx")

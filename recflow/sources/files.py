@@ -7,7 +7,7 @@ Catalyst narrows the ``ReadSchema`` and fills ``PushedFilters``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.sources import schemas as S
@@ -36,12 +36,7 @@ def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet",
     return _tagged(spark.read.schema(S.REVIEW_SCHEMA).format(fmt).load(path), category)
 
 
-def _string_or_list(raw: Column) -> Column:
-    """Normalise a JSON field that holds either a string or a list of strings."""
-    trimmed = F.ltrim(raw)
-    return (F.when(raw.isNull(), F.lit(None).cast("array<string>"))
-            .when(trimmed.startswith("["), F.from_json(raw, "array<string>"))
-            .otherwise(F.array(raw)))
+_LIST_FIELDS = ("image", "description")
 
 
 def read_products(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -49,12 +44,18 @@ def read_products(spark: SparkSession, path: str, fmt: str = "parquet",
     """Scan product metadata records.
 
     For JSON exports, ``image`` and ``description`` may be a string or a list
-    in the source; both are normalised to ``array<string>``.
+    in the source; both are normalised to ``array<string>``.  The JSON type
+    decides, so a text that starts with a bracket stays a text.
     """
     if fmt == "json":
-        df = spark.read.schema(S.RAW_PRODUCT_JSON_SCHEMA).json(path)
-        df = (df.withColumn("image", _string_or_list(F.col("image")))
-                .withColumn("description", _string_or_list(F.col("description"))))
+        lists = ", ".join(f"{name} array<string>" for name in _LIST_FIELDS)
+        df = (spark.read.text(path).where(F.trim("value") != "")
+              .select(F.from_json("value", S.RAW_PRODUCT_JSON_SCHEMA).alias("_text"),
+                      F.from_json("value", lists).alias("_list"))
+              .select("_text.*", "_list"))
+        for name in _LIST_FIELDS:
+            text = F.when(F.col(name).isNotNull(), F.array(name))
+            df = df.withColumn(name, F.coalesce(F.col(f"_list.{name}"), text))
         df = df.withColumn("category", F.lit(category).cast("string"))
         return df.select(*S.PRODUCT_SCHEMA.fieldNames())
     return _tagged(spark.read.schema(S.PRODUCT_SCHEMA).format(fmt).load(path), category)

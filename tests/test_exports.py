@@ -18,12 +18,16 @@ def test_string_or_list_fields(spark, scratch):
     path = os.path.join(folder, "meta.json")
     records = [{"asin": "A", "title": "Amp", "image": "a.jpg", "description": ["x", "y"]},
                {"asin": "B", "title": "Bow", "image": ["b1.jpg", "b2.jpg"], "description": "z"},
-               {"asin": "C", "title": None}]
+               {"asin": "C", "title": None},
+               {"asin": "D", "image": ["d.jpg"], "description": "[NEW] guitar strap"},
+               {"asin": "E", "image": "[\"x\"]", "description": []}]
     with open(path, "w") as out:
         out.write("\n".join(json.dumps(r) for r in records))
     rows = {r.asin: r for r in read_products(spark, path, "json", category="music").collect()}
     assert rows["A"].image == ["a.jpg"] and rows["A"].description == ["x", "y"]
     assert rows["B"].image == ["b1.jpg", "b2.jpg"] and rows["B"].description == ["z"]
+    assert rows["D"].image == ["d.jpg"] and rows["D"].description == ["[NEW] guitar strap"]
+    assert rows["E"].image == ['["x"]'] and rows["E"].description == []
     assert rows["C"].image is None and rows["C"].category == "music"
 
 

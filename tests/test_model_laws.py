@@ -22,7 +22,7 @@ def tables(data_root):
 def fitted(spark, tables):
     users, items, indexed, model = training.fit_model(TableFolder(spark, tables).reviews())
     factors = Fz.item_factors(model)
-    return {"items": items.toPandas(), "indexed": indexed, "model": model,
+    return {"dictionaries": (users, items), "items": items.toPandas(), "indexed": indexed, "model": model,
             "factors": {r.item_idx: np.array(r.factors) for r in factors.collect()},
             "factor_df": factors.withColumnRenamed("factors", "features")}
 
@@ -46,7 +46,7 @@ def test_similarity_pairs_laws(spark, fitted):
     vecs = fitted["factors"]
     pairs = {(a, b): s for a, b, s in edges.itertuples(index=False)}
     assert all(a != b for a, b in pairs)
-    assert all(0.4 < s <= 1 + 1e-12 for s in pairs.values())
+    assert all(0.4 < s <= 1 for s in pairs.values())
     assert all(abs(pairs[(b, a)] - s) < 1e-12 for (a, b), s in pairs.items())
     for (a, b), s in list(pairs.items())[:500]:
         va, vb = vecs[a], vecs[b]
@@ -70,8 +70,10 @@ def test_top20_laws(spark, fitted):
 
 
 def test_user_recommendation_laws(fitted):
-    recs = Fz.recommend_for_users(fitted["model"], 20).toPandas()
-    n_items = len(fitted["factors"])
+    users, items = fitted["dictionaries"]
+    recs = Fz.recommend_for_users(fitted["model"], users, items, 20).toPandas()
+    n_items = len(fitted["items"])
+    assert recs.user_idx.nunique() == users.count()  # also those without a usable rating
     assert (recs.groupby("user_idx").size() == min(20, n_items)).all()
     assert not recs.duplicated(["user_idx", "item_idx"]).any()
     ordered = recs.sort_values(["user_idx", "rank"])

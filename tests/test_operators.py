@@ -117,7 +117,8 @@ def test_planted_neighbours_and_recommendations(planted):
     best = Sim.similar_items(factors, -1.0, top_k=1).collect()
     assert len(best) == 20
     assert all((r.item_idx < 10) == (r.rec_idx < 10) for r in best)
-    recs = Fz.recommend_for_users(model, 3).toPandas()
+    recs = Fz.recommend_for_users(model, df.select("user_idx").distinct(),
+                                  df.select("item_idx").distinct(), 3).toPandas()
     assert (recs.groupby("user_idx").size() == 3).all()
     assert not recs.duplicated(["user_idx", "item_idx"]).any()
     uf = {r.user_idx: np.array(r.factors) for r in Fz.user_factors(model).collect()}

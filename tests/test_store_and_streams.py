@@ -140,10 +140,10 @@ def test_serving_uses_new_run_without_restart(spark, folder):
     assert log == [(0, "P2"), (2, "P3")]
     assert store.read_log("invalid_requests").count() == 1
     latest = {r.item_id: (r.n_times, r.time_ms) for r in J.read_latest(store, "live_recs").collect()}
-    J.compact_latest(store, "live_recs")
-    compacted = {r.item_id: (r.n_times, r.time_ms)
-                 for r in J.read_latest(store, "live_recs").collect()}
-    assert compacted == latest
+    table = {r.item_id: (r.n_times, r.time_ms) for r in store.read("live_recs").collect()}
+    assert table == latest  # current after every batch
+    J.upsert_latest(store, "live_recs", "live_recs_log", 1)  # a replayed batch
+    assert {r.item_id: (r.n_times, r.time_ms) for r in store.read("live_recs").collect()} == latest
     assert latest == {"P2": (1, 1772409600000), "P3": (1, 1772409602000)}
 
 
