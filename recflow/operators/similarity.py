@@ -1,22 +1,23 @@
 """Cosine similarity between item vectors.
 
 All-pairs similarity is quadratic in both work and output, so it is done in
-blocks.  Usable vectors are hashed into ``nblocks`` blocks of about
+blocks.  Usable vectors are hashed into ``nblocks`` blocks of at most about
 ``block_size`` vectors (per vector length, since vectors of different
 lengths never pair).  Every vector is sent to the ``nblocks`` block pairs it
-takes part in, and each block pair is one group of at most two blocks that a
-NumPy kernel scores with one matrix product.  Work per task is bounded by the
-block size, whatever the data; no vector is ever collected to the driver.
-
-With ``top_k`` each block pair keeps only its k best partners per item
-(score descending, partner id ascending), and a per-item ``row_number``
-over those candidates -- at most ``k * nblocks`` rows per item -- gives the
-exact global top-k.
+takes part in, so large blocks keep the shuffle small.  Each block pair is one
+group, which a NumPy kernel scores in tiles of ``tile`` vectors a side: a task
+holds two blocks of vectors and one tile of scores, whatever the data.
+
+With ``top_k`` each tile keeps only its k best partners per item (score
+descending, partner id ascending), and a per-item ``row_number`` over those
+candidates gives the exact global top-k.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ from pyspark.sql import types as T
 
 from recflow.functions.columns import cosine, usable_vector
 
+BLOCK_SIZE = 32_768  # vectors that travel together
+TILE = 2048  # vectors a side of one score matrix
+
 EDGE_SCHEMA = T.StructType([
     T.StructField("item_idx", T.LongType()),
     T.StructField("rec_idx", T.LongType()),
@@ -55,7 +59,7 @@ def block_count(n: int, block_size: int, parallelism: int, min_block: int = 128)
     return blocks
 
 
-def _top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
+def top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
     """Keep each source's k best (score desc, destination asc) rows."""
     if len(src) == 0:
         return src, dst, score
@@ -67,36 +71,47 @@ def _top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
     return src[keep], dst[keep], score[keep]
 
 
-def _block_kernel(threshold: float, top_k: int | None):
-    def kernel(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(key[1]), int(key[2])
+def tiles(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[at:at + size] for at in range(0, len(rows), size)]
+
+
+def _cosines(mats: np.ndarray, norms: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    scores = (mats[left] @ mats[right].T) / np.outer(norms[left], norms[right])
+    return np.minimum(scores, 1.0, out=scores)  # rounding can carry a cosine past 1
+
+
+def _matrix(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows of doubles, and their norms."""
+    mats = np.vstack(vectors.to_numpy()).astype(np.float64)
+    return mats, np.sqrt(np.einsum("ij,ij->i", mats, mats))
+
+
+def _block_kernel(threshold: float, top_k: int | None, tile: int):
+    def kernel(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(batches, ignore_index=True)
+        same = key[1] == key[2]
         ids = pdf["item_idx"].to_numpy(dtype=np.int64)
-        mats = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
-        norms = np.sqrt(np.einsum("ij,ij->i", mats, mats))
-        block = pdf["block"].to_numpy()
-        if lo == hi:
-            left = right = np.arange(len(ids))
-        else:
-            left = np.flatnonzero(block == lo)
-            right = np.flatnonzero(block == hi)
-        scores = (mats[left] @ mats[right].T) / np.outer(norms[left], norms[right])
-        np.minimum(scores, 1.0, out=scores)  # rounding can carry a cosine past 1
-        mask = scores > threshold
-        if lo == hi:
-            mask &= np.triu(np.ones_like(mask, dtype=bool), k=1)
-        li, ri = np.nonzero(mask)
-        a, b, s = ids[left][li], ids[right][ri], scores[li, ri]
-        src = np.concatenate([a, b])
-        dst = np.concatenate([b, a])
-        sc = np.concatenate([s, s])
-        if top_k is not None:
-            src, dst, sc = _top_per_item(src, dst, sc, top_k)
-        return pd.DataFrame({"item_idx": src, "rec_idx": dst, "score": sc})
+        mats, norms = _matrix(pdf["features"])
+        left, right = (tiles(np.flatnonzero(pdf["block"].to_numpy() == k), tile) for k in key[1:])
+        for i, rows in enumerate(left):
+            for j, cols in enumerate(right):
+                if same and j < i:
+                    continue
+                scores = _cosines(mats, norms, rows, cols)
+                mask = scores > threshold
+                if same and i == j:
+                    mask &= np.triu(np.ones_like(mask), k=1)
+                li, ri = np.nonzero(mask)
+                a, b, s = ids[rows[li]], ids[cols[ri]], scores[li, ri]
+                src, dst, sc = np.append(a, b), np.append(b, a), np.append(s, s)
+                if top_k is not None:
+                    src, dst, sc = top_per_item(src, dst, sc, top_k)
+                yield pd.DataFrame({"item_idx": src, "rec_idx": dst, "score": sc})
     return kernel
 
 
 def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None = None,
-                  block_size: int = 2048) -> DataFrame:
+                  block_size: int = BLOCK_SIZE, tile: int = TILE) -> DataFrame:
     """All ordered pairs of different usable vectors with cosine > threshold.
 
     ``vectors`` has ``item_idx`` and ``features`` (array of numbers).  Both
@@ -113,7 +128,7 @@ def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None
               .withColumn("hi", F.greatest("block", "other"))
               .drop("other"))
     edges = spread.groupBy("dim", "lo", "hi").applyInPandas(
-        _block_kernel(threshold, top_k), EDGE_SCHEMA)
+        _block_kernel(threshold, top_k, tile), EDGE_SCHEMA)
     if top_k is None:
         return edges
     w = Window.partitionBy("item_idx").orderBy(F.col("score").desc(), F.col("rec_idx").asc())
@@ -122,20 +137,55 @@ def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None
             .select("item_idx", F.col("rank").cast("int"), "rec_idx", "score"))
 
 
-def similar_items_crossjoin(vectors: DataFrame, threshold: float = 0.4) -> DataFrame:
-    """Brute-force version of :func:`similar_items` for small inputs only.
+def meeting_groups(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Deal two tables of ``id`` and ``vector`` into groups where all of one meet all of the other.
+
+    The result adds ``asks`` (true for rows of ``left``) and the group's ``dim``,
+    ``lo`` and ``hi``.  Every pair of rows with vectors of one length meets in
+    exactly one group.  There are as many groups as keep all cores at work,
+    unless they would be very small.
+    """
+    n_left, n_right = left.count(), right.count()
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    lefts = max(1, math.ceil(n_left / block_size))
+    rights = max(1, math.ceil(n_right / block_size),
+                 min(math.ceil(n_right / 128), math.ceil(2 * cores / lefts)))
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        mine, others = (lefts, rights) if asks else (rights, lefts)
+        own = F.pmod(F.xxhash64("id"), F.lit(mine)).cast("int")
+        spread = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        return rows.select("id", "vector", F.lit(asks).alias("asks"), F.size("vector").alias("dim"),
+                           (own if asks else spread).alias("lo"), (spread if asks else own).alias("hi"))
+
+    return dealt(left, True).unionByName(dealt(right, False))
+
+
+def _asked_kernel(threshold: float, tile: int):
+    def kernel(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(batches, ignore_index=True)
+        ids, asks = pdf["id"].to_numpy(dtype=np.int64), pdf["asks"].to_numpy(dtype=bool)
+        mats, norms = _matrix(pdf["vector"])
+        for rows in tiles(np.flatnonzero(asks), tile):
+            for cols in tiles(np.flatnonzero(~asks), tile):
+                scores = _cosines(mats, norms, rows, cols)
+                li, ri = np.nonzero((scores > threshold) & (ids[rows][:, None] != ids[cols]))
+                yield pd.DataFrame({"item_idx": ids[rows[li]], "rec_idx": ids[cols[ri]],
+                                    "score": scores[li, ri]})
+    return kernel
+
+
+def similar_to(vectors: DataFrame, wanted: DataFrame, threshold: float = 0.4,
+               block_size: int = BLOCK_SIZE, tile: int = TILE) -> DataFrame:
+    """The pairs of :func:`similar_items` whose ``item_idx`` is in ``wanted``.
 
-    Scores every ordered pair with the SQL cosine expression.  Quadratic
-    and unblocked: it exists to cross-check the blocked kernel in tests.
+    Only the wanted vectors are compared with the others, so the work grows
+    with how many are asked for, not with the square of all.
     """
-    u = usable_vectors(vectors)
-    a = u.select(F.col("item_idx"), F.col("features").alias("fa"))
-    b = u.select(F.col("item_idx").alias("rec_idx"), F.col("features").alias("fb"))
-    pairs = a.join(b, (F.col("item_idx") != F.col("rec_idx"))
-                   & (F.size("fa") == F.size("fb")))
-    return (score_pairs(pairs, "fa", "fb")
-            .where(F.col("score") > threshold)
-            .select("item_idx", "rec_idx", "score"))
+    usable = usable_vectors(vectors).select(F.col("item_idx").alias("id"), F.col("features").alias("vector"))
+    ids = wanted.select(F.col("item_idx").cast("long").alias("id")).distinct()
+    return (meeting_groups(usable.join(ids, "id", "left_semi"), usable, block_size)
+            .groupBy("dim", "lo", "hi").applyInPandas(_asked_kernel(threshold, tile), EDGE_SCHEMA))
 
 
 def neighbor_lists(edges: DataFrame) -> DataFrame:
@@ -153,6 +203,17 @@ def neighbor_lists(edges: DataFrame) -> DataFrame:
                 (-e["neg"]).alias("score"))).alias("recs")))
 
 
+def stored_lists(edges: DataFrame) -> DataFrame:
+    """:func:`neighbor_lists` in item order within each file, so a reader can skip items."""
+    return neighbor_lists(edges).sortWithinPartitions("item_idx")
+
+
+def listed_pairs(lists: DataFrame) -> DataFrame:
+    """The pairs in the lists of :func:`neighbor_lists`, one per row."""
+    return (lists.select("item_idx", F.explode("recs").alias("_rec"))
+            .select("item_idx", "_rec.rec_idx", "_rec.score"))
+
+
 def lookup_neighbors(lists: DataFrame, item_idx: int) -> DataFrame:
     """One item's whole list, one row per entry with its 0-based ``pos``."""
     return (lists.where(F.col("item_idx") == F.lit(item_idx))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
 
-log = logging.getLogger("recflow")
-
 
 def item_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return E.item_dictionary(TableFolder(spark, tables).reviews())
@@ -42,19 +38,22 @@ FROM product_reviews WHERE reviewerID IS NOT NULL GROUP BY reviewerID
 
 def indexed_ratings(reviews: DataFrame, users: DataFrame | None = None,
                     items: DataFrame | None = None) -> DataFrame:
-    """Ratings with both indices; logs how many rows a null id excluded."""
+    """Ratings with both indices; rows with a null id are left out."""
     users = users if users is not None else E.user_dictionary(reviews)
     items = items if items is not None else E.item_dictionary(reviews)
     return E.index_ratings(C.project_ratings(reviews), users, items)
 
 
 def index_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the indexed ratings table and return it as stored."""
+    """Store the indexed ratings table and return it as stored.
+
+    ``indexed_ratings_summary`` beside it tells how many rows a null id left out.
+    """
     reviews = TableFolder(spark, tables).reviews()
     dropped = reviews.where(F.col("reviewerID").isNull() | F.col("asin").isNull()).count()
-    log.info("index_ratings: %d rows without a reviewer or product id left out", dropped)
     store = TableStore(spark, scratch_path(spark, "indexed"))
     store.overwrite(indexed_ratings(reviews), "indexed_ratings")
+    store.overwrite(spark.createDataFrame([(dropped,)], "excluded_rows long"), "indexed_ratings_summary")
     return store.read("indexed_ratings")
 
 

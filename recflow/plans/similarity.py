@@ -68,7 +68,10 @@ FROM ({SIMILAR_ITEMS_SQL}) GROUP BY item_idx
 
 
 def lookup_neighbors(spark: SparkSession, tables: str, item_idx: int = 0) -> DataFrame:
-    return Sim.lookup_neighbors(neighbor_lists(spark, tables), item_idx)
+    """One item's list; only this item is compared with the others."""
+    wanted = spark.range(item_idx, item_idx + 1).withColumnRenamed("id", "item_idx")
+    pairs = Sim.similar_to(TableFolder(spark, tables).vectors(), wanted, THRESHOLD)
+    return Sim.lookup_neighbors(Sim.neighbor_lists(pairs), item_idx)
 
 
 LOOKUP_NEIGHBORS_SQL = f"""

@@ -1,30 +1,25 @@
 """Training: dictionaries, indexed tables, ALS factors and item similarity.
 
 :func:`training_job` is the offline job: it writes every output of one
-training run -- dictionaries, indexed ratings, indexed catalog, similarity
-edges and neighbour lists -- and publishes them together, so a reader never
+training run -- dictionaries, indexed ratings, indexed catalog and neighbour
+lists -- and publishes them together, so a reader never
 mixes tables from two runs.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.operators import catalog as C
 from recflow.operators import encoding as E
 from recflow.operators import factorization as Fz
-from recflow.operators import serving as Sv
 from recflow.operators import similarity as Sim
 from recflow.operators.joins import hot_keys_from_counts, skew_join
 from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
 
-log = logging.getLogger("recflow")
-
 THRESHOLD = 0.4
 
 
@@ -48,14 +43,16 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     """Train and publish one run; returns the run id.
 
     Published tables: ``user_dictionary``, ``item_dictionary``,
-    ``indexed_ratings``, ``indexed_catalog``, ``item_edges`` (flat pairs)
-    ``item_neighbors`` (one list per item, best first, uncapped unless
-    ``top_k`` is given) and ``serving_rows`` (each item's neighbours joined
-    to their catalog rows, the table the live recommender reads).
+    ``indexed_ratings``, ``indexed_catalog``, ``item_neighbors`` (one list per
+    item, best first, uncapped unless ``top_k`` is given) and ``run_summary``
+    (how many review rows lacked a reviewer, product or rating and were left
+    out of training, and the settings that the factors depend on).
     """
     bad = E.invalid_training_rows(reviews).count()
-    log.info("training: %d review rows without reviewer, product or rating excluded", bad)
     run = store.begin_run()
+    blocks = Fz.training_blocks(reviews)
+    store.write_run_table(run, "run_summary", reviews.sparkSession.createDataFrame(
+        [(bad, seed, blocks)], "excluded_rows long, seed long, blocks int"))
     # Each stage reads the stage before it back from the run: nothing is
     # computed twice, and a lost executor only repeats the current stage.
     store.write_run_table(run, "user_dictionary", E.user_dictionary(reviews))
@@ -65,17 +62,12 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     store.write_run_table(run, "indexed_ratings",
                           E.index_ratings(C.project_ratings(reviews), users, items))
     indexed = store.read_run("indexed_ratings", run)
-    model = Fz.train_als(E.rating_triples(indexed).where(~F.isnan("rating")), seed=seed)
+    model = Fz.train_als(E.rating_triples(indexed).where(~F.isnan("rating")), seed=seed, blocks=blocks)
     factors = Fz.item_factors(model).withColumnRenamed("factors", "features")
     edges = Sim.similar_items(factors, threshold, top_k=top_k)
-    store.write_run_table(run, "item_edges", _int_edges(edges.drop("rank") if top_k else edges))
+    store.write_run_table(run, "item_neighbors", Sim.stored_lists(_int_edges(edges)))
     store.write_run_table(run, "indexed_catalog",
                           E.index_catalog(C.ingest_catalog(reviews, products), items))
-    stored_edges = store.read_run("item_edges", run)
-    store.write_run_table(run, "item_neighbors", Sim.neighbor_lists(stored_edges))
-    rows = (Sv.recommendation_rows(stored_edges, store.read_run("indexed_catalog", run))
-            .withColumn("run_id", F.lit(run)))
-    store.write_run_table(run, "serving_rows", Sv.bucketed_rows(rows), ["bucket"])
     store.commit_run(run)
     return run
 
@@ -85,7 +77,7 @@ def train_item_similarity(spark: SparkSession, tables: str) -> DataFrame:
     t = TableFolder(spark, tables)
     store = TableStore(spark, scratch_path(spark, "training"))
     run = training_job(t.reviews(), t.products(), store)
-    return store.read_run("item_edges", run)
+    return Sim.listed_pairs(store.read_run("item_neighbors", run))
 
 
 def item_factors(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,20 +55,41 @@ def random_vectors(spark):
     return spark.createDataFrame(rows, "item_idx long, features array<double>")
 
 
-@pytest.mark.parametrize("block_size", [17, 64, 1000])
-def test_blocked_equals_crossjoin(random_vectors, block_size):
+def pairs_by_crossjoin(vectors, threshold):
+    """Every ordered pair scored with the SQL cosine expression."""
+    u = Sim.usable_vectors(vectors)
+    a = u.select("item_idx", F.col("features").alias("fa"))
+    b = u.select(F.col("item_idx").alias("rec_idx"), F.col("features").alias("fb"))
+    pairs = a.join(b, (F.col("item_idx") != F.col("rec_idx")) & (F.size("fa") == F.size("fb")))
+    return (Sim.score_pairs(pairs, "fa", "fb").where(F.col("score") > threshold)
+            .select("item_idx", "rec_idx", "score"))
+
+
+@pytest.mark.parametrize("block_size, tile", [(17, 5), (64, 64), (1000, 7), (1000, 2048)])
+def test_blocked_equals_crossjoin(random_vectors, block_size, tile):
     blocked = {(r.item_idx, r.rec_idx): r.score for r in
-               Sim.similar_items(random_vectors, 0.4, block_size=block_size).collect()}
+               Sim.similar_items(random_vectors, 0.4, block_size=block_size, tile=tile).collect()}
     brute = {(r.item_idx, r.rec_idx): r.score for r in
-             Sim.similar_items_crossjoin(random_vectors, 0.4).collect()}
+             pairs_by_crossjoin(random_vectors, 0.4).collect()}
     assert blocked.keys() == brute.keys() and len(brute) > 100
     assert all(abs(blocked[k] - brute[k]) < 1e-12 for k in brute)
     assert all((b, a) in blocked for a, b in blocked)
 
 
+@pytest.mark.parametrize("block_size, tile", [(40, 9), (1000, 2048)])
+def test_only_wanted_items_are_compared(spark, random_vectors, block_size, tile):
+    wanted = spark.createDataFrame([(3,), (3,), (250,), (9999,)], "item_idx int")
+    got = {(r.item_idx, r.rec_idx): r.score for r in
+           Sim.similar_to(random_vectors, wanted, 0.2, block_size, tile).collect()}
+    brute = {(r.item_idx, r.rec_idx): r.score for r in
+             pairs_by_crossjoin(random_vectors, 0.2).where("item_idx in (3, 250)").collect()}
+    assert got.keys() == brute.keys() and brute
+    assert all(abs(got[k] - brute[k]) < 1e-12 for k in brute)
+
+
 def test_top_k_equals_brute_force(random_vectors):
     top = Sim.similar_items(random_vectors, 0.2, top_k=5, block_size=40).collect()
-    brute = Sim.similar_items_crossjoin(random_vectors, 0.2).toPandas()
+    brute = pairs_by_crossjoin(random_vectors, 0.2).toPandas()
     for item, group in brute.groupby("item_idx"):
         want = group.sort_values(["score", "rec_idx"], ascending=[False, True]).head(5)
         got = sorted((r.rank, r.rec_idx) for r in top if r.item_idx == item)

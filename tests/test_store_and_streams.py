@@ -118,23 +118,32 @@ def test_serving_uses_new_run_without_restart(spark, folder):
     os.makedirs(src)
     store = TableStore(spark, os.path.join(folder, "store"))
     ck = os.path.join(folder, "ck")
-    rows_schema = ("item_idx int, rec_idx int, score double, item_id string, "
-                   "category string, title string")
-    store.publish({"serving_rows": spark.createDataFrame(
-        [(1, 2, 0.9, "P2", "c", "old")], rows_schema)})
+
+    def publish(rec_idx, score, item_id, title):
+        lists = [(1, [(rec_idx, score)])] if rec_idx else []
+        store.publish({
+            "item_neighbors": spark.createDataFrame(
+                lists, "item_idx int, recs array<struct<rec_idx:int,score:double>>"),
+            "indexed_catalog": spark.createDataFrame(
+                [(rec_idx, item_id, "c", title)],
+                "item_idx int, item_id string, category string, title string")})
+
+    publish(2, 0.9, "P2", "old")
 
     def run():
         msgs = read_message_stream(spark, src + "/*", options={"maxFilesPerTrigger": 1})
-        J.start_serving(msgs, lambda: store.read_run("serving_rows"), store, ck,
+        J.start_serving(msgs, J.newest_run_rows(store), store, ck,
                         latest_table="live_recs", trigger=ONCE).awaitTermination()
 
     _write_messages(spark, src, "m0", [(0, 0, "2026-03-02 00:00:00", "1"),
                                        (0, 1, "2026-03-02 00:00:01", "oops")])
     run()
-    store.publish({"serving_rows": spark.createDataFrame(
-        [(1, 3, 0.8, "P3", "c", "new")], rows_schema)})
+    publish(3, 0.8, "P3", "new")
     _write_messages(spark, src, "m1", [(0, 2, "2026-03-02 00:00:02", "1")])
     run()
+    publish(None, None, None, None)  # a run without any pair serves nothing
+    _write_messages(spark, src, "m2", [(0, 3, "2026-03-02 00:00:03", "1")])
+    run()
     run()
     log = sorted((r.offset, r.item_id) for r in store.read_log("live_recs_log").collect())
     assert log == [(0, "P2"), (2, "P3")]
