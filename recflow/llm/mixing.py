@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm.staging import ordered, positions, running_totals, staged
+from recflow.llm.staging import numbered, ordered, positions, running_totals, staged
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -72,8 +72,14 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     Null is a source of its own.  Repeated rows are separate documents.  The
     same rows and ``seed`` always give the same plan.
     """
+    return _plan(documents, ["doc_id"], weights, max_repeats, seed)
+
+
+def _plan(documents: DataFrame, keys: list[str], weights: tuple[int, ...] = WEIGHTS,
+          max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
+    """:func:`mix_plan` with the columns ``keys``, which also order documents of one size."""
     sized = staged(documents.select(
-        "doc_id", "source",
+        *keys, "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "sizes")
     sources = staged(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -81,7 +87,7 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     targets = staged(source_targets(sources, weights, max_repeats)
                      .withColumnRenamed("source", "_source"), "targets")
     line = positions(ordered(sized, [F.col("source").asc_nulls_last(), F.col("size"),
-                                     F.col("doc_id")], "documents-by-size"), "_at")
+                                     *map(F.col, keys)], "documents-by-size"), "_at")
     first = line.groupBy(F.col("source").alias("_source")).agg(F.min("_at").alias("_first"))
     per_source = staged(targets.alias("t").join(
         first.alias("f"), F.col("t._source").eqNullSafe(F.col("f._source")))
@@ -93,18 +99,20 @@ def mix_plan(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     passed = (F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)).cast("long")
     # Few sources: Spark broadcasts their measured table; many: it splits skewed ones.
     return (line.join(per_source, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*keys, "source", "size", "source_size", "target",
                     F.least(passed, F.lit(max_repeats)).alias("copies")))
 
 
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as many times as :func:`mix_plan` says.
 
-    Columns are those of ``documents``, whose ``doc_id`` must be unique.
+    Columns are those of ``documents``.  Rows whose ``doc_id`` is null or
+    repeated are separate documents.
     """
-    plan = (mix_plan(documents, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_mix_copies")))
-    joined = documents.join(plan, F.col("doc_id").eqNullSafe(F.col("_mix_id")))
+    rows = numbered(documents, "documents-to-mix")
+    plan = (_plan(rows, ["doc_id", "_row"], **options).where("copies > 0")
+            .select("_row", F.col("copies").alias("_mix_copies")))
+    joined = rows.join(plan, "_row")
     return (joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")
                                                                 .cast("int"))))
             .select(*[joined[c] for c in documents.columns]))

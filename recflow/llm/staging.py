@@ -22,6 +22,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` staged with ``_row``, a number of its own for every row.
+
+    Ids may be null or repeated; this number tells such rows apart, and stays
+    the same however often the table is read.
+    """
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def ordered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` sorted over all partitions and staged, with ``_part`` and ``_place``.
 

@@ -119,6 +119,15 @@ def test_mix_reaches_its_targets(spark):
     assert mix_plan(rows.limit(0)).count() == 0
 
 
+def test_mix_with_null_and_repeated_ids(spark):
+    ids = [None] * 40 + [7] * 40 + list(range(100, 140))
+    rows = spark.createDataFrame([(i, f"t{n} w w", "abc"[n % 3]) for n, i in enumerate(ids)],
+                                 "doc_id long, text string, source string")
+    mixed = collections.Counter(r.text for r in mix_documents(rows).collect())
+    assert max(mixed.values()) <= 3
+    assert sum(mixed.values()) == sum(r.copies for r in mix_plan(rows).collect())
+
+
 def test_chat_repair_is_cheapest(spark):
     rng = random.Random(3)
     roles = ["user", "assistant", "assistant", "system", "tool", None]
