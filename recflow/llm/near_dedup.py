@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.llm.sets import SetGroup, compare_units, components, in_blocks, list_array, prefix_sizes, runs
-from recflow.llm.staging import staged
+from recflow.llm.staging import numbered, staged
 from recflow.llm.words import chunks, mix, split_words, windows
 
 NGRAM_WORDS = 5
@@ -35,10 +35,11 @@ NO_ID = -(1 << 63)  # stands for a null document id
 
 _U64 = np.uint64
 # A bucket's documents, how many n-grams of each follow, and those n-grams; ``seen`` counts
-# the documents that have each.  ``all_docs`` and ``sizes`` announce whole documents.
+# the documents that have each.  ``all_docs``, ``ids`` and ``sizes`` announce whole documents.
+# A document goes by the number of its row, as ids may be null or repeated.
 PACKED = ("bucket int, docs array<long>, counts array<int>, ngrams array<long>, seen array<int>, "
-          "all_docs array<long>, sizes array<int>")
-SETS = ("doc bigint, size int, prefix int, shared array<long>, whole boolean, sign_a bigint, "
+          "all_docs array<long>, ids array<long>, sizes array<int>")
+SETS = ("doc bigint, id bigint, size int, prefix int, shared array<long>, whole boolean, sign_a bigint, "
         "sign_b bigint")
 
 
@@ -46,7 +47,7 @@ def _bucket(values: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(values.astype(_U64)) % _U64(buckets)).astype(np.int64)
 
 
-def _pack(bucket, doc, ngram, seen, all_docs, sizes, all_bucket, buckets) -> pa.RecordBatch:
+def _pack(bucket, doc, ngram, seen, all_docs, ids, sizes, all_bucket, buckets) -> pa.RecordBatch:
     """A row per bucket; the first five arrays are sorted by bucket, then document."""
     edges = np.arange(buckets + 1)
     first = runs(bucket, doc) if len(doc) else np.zeros(0, np.int64)
@@ -58,7 +59,7 @@ def _pack(bucket, doc, ngram, seen, all_docs, sizes, all_bucket, buckets) -> pa.
                list_array(np.diff(np.append(first, len(doc))).astype(np.int32), docs),
                list_array(ngram.view(np.int64), at),
                list_array(seen, at if len(seen) else np.zeros(buckets + 1, np.int64)),
-               list_array(all_docs[order], announced),
+               list_array(all_docs[order], announced), list_array(ids[order], announced),
                list_array(sizes[order].astype(np.int32), announced)]
     batch = pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PACKED.split(", ")])
     return batch.filter(pa.array((np.diff(at) > 0) | (np.diff(announced) > 0)))
@@ -97,7 +98,8 @@ def _ngrams(words: int, buckets: int) -> Callable:
                 new = runs(ngram, owner) if len(ngram) else np.zeros(0, np.int64)
                 ngram, owner, bucket = ngram[new], owner[new], bucket[new]
                 yield _pack(bucket, docs[owner], ngram, np.zeros(0, np.int32), docs,
-                            np.bincount(owner, minlength=len(docs)), _bucket(docs, buckets), buckets)
+                            rows.column("id").to_numpy(), np.bincount(owner, minlength=len(docs)),
+                            _bucket(docs, buckets), buckets)
     return run
 
 
@@ -118,7 +120,7 @@ def _shared(buckets: int) -> Callable:
         bucket = _bucket(doc, buckets)
         order = np.lexsort((doc, bucket))
         yield _pack(bucket[order], doc[order], ngram[order], seen[order], flat["all_docs"],
-                    flat["sizes"], _bucket(flat["all_docs"], buckets), buckets)
+                    flat["ids"], flat["sizes"], _bucket(flat["all_docs"], buckets), buckets)
     return run
 
 
@@ -141,7 +143,7 @@ def _ranked(percent: int) -> Callable:
         signs = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
         sent = prefix > 0
         keep = sent[owner]
-        columns = [docs, sizes.astype(np.int32), prefix.astype(np.int32),
+        columns = [docs, flat["ids"][at], sizes.astype(np.int32), prefix.astype(np.int32),
                    list_array(ngram[keep].view(np.int64), np.append(0, np.cumsum(count * sent))),
                    (count == sizes) & sent, *signs]
         table = pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
@@ -170,12 +172,18 @@ def duplicate_groups(documents: DataFrame, words: int = NGRAM_WORDS,
     n-gram is one n-gram; one without words, or null, is linked with nothing.
     Two documents are linked from a Jaccard similarity of ``percent`` upwards.
     Returns ``doc_id``, ``n_shingles`` (size of the set) and ``component_id``
-    (smallest ``doc_id`` of the group) for every ``doc_id``; rows that repeat a
-    ``doc_id`` count as one document, a null one as the smallest id.
+    (smallest ``doc_id`` of the group) for every row.  Rows whose ``doc_id`` is
+    null or repeated are separate documents; null counts as the smallest id.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                             "text")
+    return _by_id(_row_groups(numbered(documents.select("doc_id", "text"), "documents-to-group"),
+                              words, percent))
+
+
+def _row_groups(rows: DataFrame, words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc`` (from ``_row``), ``id``, ``size`` and ``first``, the ``id`` and ``doc`` its group starts with."""
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.select(F.col("_row").alias("doc"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     dealt = keyed.mapInArrow(_ngrams(words, buckets), PACKED).repartitionById(buckets, F.col("bucket"))
     returned = dealt.mapInArrow(_shared(buckets), PACKED).repartitionById(buckets, F.col("bucket"))
     sets = staged(returned.mapInArrow(_ranked(percent), SETS), "ngram-sets")
@@ -196,24 +204,34 @@ def duplicate_groups(documents: DataFrame, words: int = NGRAM_WORDS,
                                                                      "unit")
     links = compare_units(members, ["size", "doc"], _links(percent), "a long, b long")
     groups = components(links.unionByName(copies), "duplicates")
+    grouped = staged(sets.select("doc", "id", "size").join(groups, F.col("doc") == F.col("node"), "left")
+                     .select("doc", "id", "size", "root"), "grouped-documents")
+    starts = (grouped.where("root is not null").groupBy(F.col("root").alias("_root"))
+              .agg(F.min(F.struct("id", "doc")).alias("_first")))
+    linked = grouped.where("root is not null").join(starts, F.col("root") == F.col("_root"))
+    return (linked.select("doc", "id", "size", F.col("_first").alias("first"))
+            .unionByName(grouped.where("root is null")
+                         .select("doc", "id", "size", F.struct("id", "doc").alias("first"))))
+
 
+def _by_id(groups: DataFrame) -> DataFrame:
     def number(key: Column) -> Column:
         return F.when(key != NO_ID, key)
 
-    return (sets.select("doc", "size").join(groups, F.col("doc") == F.col("node"), "left")
-            .select(number(F.col("doc")).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
-                    number(F.coalesce("root", "doc")).alias("component_id")))
+    return groups.select(number(F.col("id")).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
+                         number(F.col("first.id")).alias("component_id"))
 
 
 def one_per_group(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that are near duplicates of one with a smaller ``doc_id``."""
-    groups = duplicate_groups(documents, **options)
-    later = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_later"))
-    return documents.join(later, F.col("doc_id").eqNullSafe(F.col("_later")), "left_anti")
+    """The document with the smallest ``doc_id`` of each group; of rows that share it, one."""
+    rows = numbered(documents, "documents-to-group")
+    later = _row_groups(rows, **options).where("doc <> first.doc").select(F.col("doc").alias("_row"))
+    return rows.join(later, "_row", "left_anti").select(documents.columns)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word n-grams."""
     documents = spark.read.parquet(os.path.join(tables, "documents.parquet"))
-    return duplicate_groups(documents, words=4, percent=85)
+    # Files are read once and in their own order, so their rows need no copy to be numbered.
+    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
+    return _by_id(_row_groups(rows, words=4, percent=85))

@@ -56,6 +56,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(40)]
+    base, other, alone = " ".join(words), " ".join(words[::-1]), " ".join(f"v{i}" for i in range(40))
+    # Between 0.67 and 0.8 similar to ``base``: not linked, however often ``base`` is there.
+    part = " ".join(words[:33] + [f"u{i}" for i in range(3)])
+    rows = spark.createDataFrame([(5, base), (5, base), (7, part), (None, other), (None, other + " x"),
+                                  (None, alone), (9, alone)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.component_id) for r in duplicate_groups(rows, words=3).collect()), key=str)
+    assert got == sorted([(5, 5), (5, 5), (7, 7), (None, None), (None, None), (None, None), (9, None)], key=str)
+    kept = sorted(((r.doc_id, r.text[:2]) for r in one_per_group(rows, words=3).collect()), key=str)
+    assert kept == sorted([(5, "w0"), (7, "w0"), (None, "w3"), (None, "v0")], key=str)
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rng = random.Random(3)
     lines = list(edited_copies(rng, 250))
