@@ -1,10 +1,13 @@
 """Removal of lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join over lines.  A line is the set of its five-word
-runs.  Tokens are ordered by rarity; lines that are similar must share one of
-their rarest few, so only these are dealt out and matched.  Equal lines are
-found by the signature of their whole set.  Other lines that meet are fetched
-with all their tokens and compared behind length, positional and suffix filters.
+An exact set-similarity join over lines.  A line is the set of its five-word runs.
+Words are ordered by rarity; lines that are similar must share one of their
+rarest few, so only these are dealt out and matched.  Lines that meet are told
+apart by their sizes and by sketches: bit fields in which every word flips one
+bit, so two of them differ in no more bits than the lines differ in words.  The
+few pairs left are fetched with all their words and compared behind length,
+positional and suffix filters.  Equal lines are found by the signature of their
+whole set.
 
 Rarity comes from a table of counts over all tokens of all documents.  The
 table has a fixed number of cells, so it stays small for any corpus; tokens that
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.llm.sets import SetGroup, compare_units, components, in_blocks, list_array, prefix_sizes, runs
-from recflow.llm.staging import staged
+from recflow.llm.staging import numbered, staged
 from recflow.llm.words import chunks, mix, split_words, windows
 
 TOKEN_WORDS = 5
@@ -32,8 +35,12 @@ NO_ID = -(1 << 63)  # stands for a null document id
 
 _U64 = np.uint64
 _CELL_BITS, _SLICES = 18, 16
-_DEALT = ("bucket int, docs array<long>, lines array<int>, sizes array<int>, tokens array<long>, "
-          "all_docs array<long>, all_lines array<int>, sign_a array<long>, sign_b array<long>")
+_WIDEST = 16  # 64-bit fields in a sketch
+_MANY = 64  # lines at one token from which on links are followed, not listed pair by pair
+# Lines at their rarest tokens with their sketches; all lines by signature.
+_DEALT = ("bucket int, docs array<long>, lines array<int>, sizes array<int>, tokens array<int>, "
+          "sketches array<long>, all_docs array<long>, all_ids array<long>, all_lines array<int>, "
+          "sign_a array<long>, sign_b array<long>")
 _LINE = "struct<doc:bigint,line:int>"
 
 
@@ -98,82 +105,167 @@ def _ordered_tokens(rows: pa.RecordBatch, words: int, rarity: np.ndarray):
     return token[new], line[new], text, number
 
 
+def _widths(sizes: np.ndarray) -> np.ndarray:
+    """Fields in the sketch of a line: a bit per token or more, up to a limit."""
+    return 1 << np.searchsorted(64 << np.arange(_WIDEST.bit_length() - 1), sizes)
+
+
+def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + length`` of every entry, one after the other."""
+    return np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
+
+
+def _sketches(token: np.ndarray, line: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """All lines' sketches in a row; each token flips one bit of its line's."""
+    start = np.cumsum(widths) - widths
+    bit = 64 * start[line] + (token & (64 * widths[line] - 1).astype(_U64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * int(widths.sum())) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
     """The rarest tokens of each line, dealt out by token, and every line by its signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(buckets + 1)
         for batch in batches:
             for rows in chunks(batch, "text", 2 << 20):
-                docs = rows.column("doc").to_numpy()
+                docs, ids = rows.column("doc").to_numpy(), rows.column("id").to_numpy()
                 token, line, text, number = _ordered_tokens(rows, words, rarity.value)
+                number = number.astype(np.int32)
                 ends = np.searchsorted(line, np.arange(len(text) + 1))
                 sizes = np.diff(ends)
                 sign_a, sign_b = (np.diff(np.append(_U64(0), np.cumsum(mix(token ^ _U64(seed))))[ends])
                                   for seed in (1, 2))
+                widths = _widths(sizes)
+                sketches, start = _sketches(token, line, widths), np.cumsum(widths) - widths
                 # Of equal lines in these rows, only the first has to meet others.
-                order = np.lexsort((number, docs[text], sign_b, sign_a))
+                order = np.lexsort((number, docs[text], ids[text], sign_b, sign_a))
                 first = np.zeros(len(text), bool)
                 first[order[runs(sign_a[order], sign_b[order])] if len(order) else order] = True
                 look = np.where(first, prefix_sizes(sizes, percent), 0)
                 early = np.arange(len(token)) - ends[line] < look[line]
                 token, line = token[early], line[early]
-                edges = np.arange(buckets + 1)
-                bucket = (token % _U64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                at = np.searchsorted(bucket[order], edges)
-                line = line[order]
-                home = (sign_a % _U64(buckets)).astype(np.int64)
-                by_sign = np.argsort(home, kind="stable")
-                to = np.searchsorted(home[by_sign], edges)
+
+                def dealt(which: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                    bucket = (key % _U64(buckets)).astype(np.int64)
+                    order = np.argsort(bucket, kind="stable")
+                    return which[order], np.searchsorted(bucket[order], edges)
+
+                order, at = dealt(np.arange(len(token)), token)
+                line, token = line[order], token[order]
+                one, to = dealt(np.arange(len(text)), sign_a)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(edges[:-1], pa.int32()), list_array(docs[text[line]], at),
-                     list_array(number[line].astype(np.int32), at),
-                     list_array(sizes[line].astype(np.int32), at),
-                     list_array(token[order].view(np.int64), at),
-                     list_array(docs[text[by_sign]], to),
-                     list_array(number[by_sign].astype(np.int32), to),
-                     list_array(sign_a[by_sign].view(np.int64), to),
-                     list_array(sign_b[by_sign].view(np.int64), to)],
+                     list_array(number[line], at), list_array(sizes[line].astype(np.int32), at),
+                     list_array((token >> _U64(32)).astype(np.uint32).view(np.int32), at),
+                     list_array(sketches[_spans(start[line], widths[line])],
+                                np.append(0, np.cumsum(widths[line]))[at]),
+                     list_array(docs[text[one]], to), list_array(ids[text[one]], to),
+                     list_array(number[one], to), list_array(sign_a[one].view(np.int64), to),
+                     list_array(sign_b[one].view(np.int64), to)],
                     [c.split()[0] for c in _DEALT.split(", ")])
     return run
 
 
-def _stars(docs: np.ndarray, lines: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Ties every line of a group to the group's first; ``new`` marks where groups begin."""
-    first = np.flatnonzero(new)
-    to = np.repeat(first, np.diff(np.append(first, len(docs))))
-    edges = np.stack([docs, lines, docs[to], lines[to]])
-    return edges[:, (docs != docs[to]) | (lines != lines[to])]
-
-
 def _changes(*keys: np.ndarray) -> np.ndarray:
     new = np.zeros(len(keys[0]), bool)
-    new[runs(*keys)] = True
+    new[runs(*keys) if len(new) else []] = True
     return new
 
 
+def _close(sizes: np.ndarray, sketches: np.ndarray, percent: int, a, b) -> np.ndarray:
+    """Whether lines ``a`` and ``b`` may be similar, by their sizes and sketches."""
+    small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+    differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+    return ((100 * small >= percent * large)
+            & ((100 + percent) * differ <= (100 - percent) * (small + large)))
+
+
+def _follow(left: np.ndarray, close: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ties that connect what is close, directly or through others; none is reached twice."""
+    while len(left):
+        reached, left = [left[:1]], left[1:]
+        while reached and len(left):
+            group = reached.pop()
+            for at in range(len(group)):
+                if not len(left):
+                    break
+                near = close(group[at:at + 1], left)
+                if near.any():
+                    yield np.repeat(group[at], near.sum()), left[near]
+                    reached.append(left[near])
+                    left = left[~near]
+
+
+def _pairs(tokens: np.ndarray, sizes: np.ndarray, sketches: np.ndarray,
+           percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Entries with the same token that may be similar; sorted by token, then size."""
+    starts = np.append(np.flatnonzero(_changes(tokens)), len(tokens))
+    counts = np.diff(starts)
+
+    def close(a, b):
+        return _close(sizes, sketches, percent, a, b)
+
+    for group in np.flatnonzero(counts > _MANY):
+        yield from _follow(np.arange(starts[group], starts[group + 1]), close)
+    last = np.repeat(starts[1:], counts)
+    one = np.flatnonzero(np.repeat(counts <= _MANY, counts))
+    for step in range(1, _MANY):
+        one = one[one + step < last[one]]
+        one = one[100 * sizes[one] >= percent * sizes[one + step]]
+        if not len(one):
+            break
+        near = one[close(one, one + step)]
+        yield near, near + step
+
+
+def _candidates(tokens, sizes, sketches, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All :func:`_pairs`, lines with sketches of one width at a time."""
+    widths = _widths(sizes)
+    start = np.cumsum(widths) - widths
+    found = [(np.zeros(0, np.int64),) * 2]
+    for width in np.unique(widths):
+        mine = np.flatnonzero(widths == width)
+        # Somewhat longer lines may be similar, too: their sketches are folded to this width.
+        wider = np.flatnonzero((widths == 2 * width) & (percent * sizes <= 100 * 64 * width))
+        fields = sketches[start[wider][:, None] + np.arange(2 * width)]
+        fields = np.concatenate([sketches[start[mine][:, None] + np.arange(width)],
+                                 fields[:, :width] ^ fields[:, width:]])
+        both = np.concatenate([mine, wider])
+        order = np.lexsort((both, sizes[both], tokens[both]))
+        both = both[order]
+        found += [(both[a], both[b]) for a, b in _pairs(tokens[both], sizes[both], fields[order], percent)]
+    a, b = map(np.concatenate, zip(*found))
+    return a, b
+
+
+def _edges(a: tuple, b: tuple, same: bool) -> Iterator[pa.RecordBatch]:
+    ends = [pa.StructArray.from_arrays([pa.array(docs), pa.array(lines)], ["doc", "line"])
+            for docs, lines in (a, b)]
+    table = pa.RecordBatch.from_arrays([*ends, pa.array(np.full(len(ends[0]), same))], ["a", "b", "same"])
+    for first in range(0, table.num_rows, 50_000):
+        yield table.slice(first, 50_000)
+
+
 def _meet(percent: int) -> Callable:
-    """Ties lines with the same signature, and lines of similar size that share a rare token."""
+    """Ties lines with the same signature, and lines that share a rare token and may be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[b.column(c).flatten().to_numpy(zero_copy_only=False) for c in b.schema.names[1:]]
                  for b in batches]
         if not parts:
             return
-        docs, lines, sizes, tokens, all_docs, all_lines, sign_a, sign_b = map(np.concatenate,
-                                                                              zip(*parts))
-        order = np.lexsort((all_lines, all_docs, sign_b, sign_a))
-        equal = _stars(all_docs[order], all_lines[order], _changes(sign_a[order], sign_b[order]))
-        order = np.lexsort((lines, docs, sizes, tokens))
-        sizes = sizes[order].astype(np.int64)
-        new = _changes(tokens[order])
-        new[1:] |= 100 * sizes[:-1] < percent * sizes[1:]  # no line before is long enough
-        maybe = np.unique(_stars(docs[order], lines[order], new), axis=1)
-        flat = np.concatenate([equal, maybe], axis=1)
-        same = np.arange(flat.shape[1]) < equal.shape[1]
-        ends = [pa.StructArray.from_arrays([pa.array(flat[k]), pa.array(flat[k + 1].astype(np.int32))],
-                                           ["doc", "line"]) for k in (0, 2)]
-        table = pa.RecordBatch.from_arrays([*ends, pa.array(same)], ["a", "b", "same"])
-        for first in range(0, table.num_rows, 50_000):
-            yield table.slice(first, 50_000)
+        (docs, lines, sizes, tokens, sketches, all_docs, all_ids, all_lines, sign_a,
+         sign_b) = map(np.concatenate, zip(*parts))
+        del parts
+        order = np.lexsort((all_lines, all_docs, all_ids, sign_b, sign_a))
+        all_docs, all_lines = all_docs[order], all_lines[order]
+        new = _changes(sign_a[order], sign_b[order])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = np.flatnonzero(~new)
+        first = first[later]
+        yield from _edges((all_docs[later], all_lines[later]), (all_docs[first], all_lines[first]), True)
+        a, b = _candidates(tokens, sizes.astype(np.int64), sketches.view(_U64), percent)
+        yield from _edges((docs[a], lines[a]), (docs[b], lines[b]), False)
     return run
 
 
@@ -182,7 +274,7 @@ def _fetch(words: int, percent: int, rarity) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch, "text"):
-                docs = rows.column("doc").to_numpy()
+                docs, ids = rows.column("doc").to_numpy(), rows.column("id").to_numpy()
                 token, line, text, number = _ordered_tokens(rows, words, rarity.value)
                 asked = rows.column("asked")
                 owner = np.repeat(np.arange(len(docs)), np.asarray(pc.list_value_length(asked)))
@@ -191,11 +283,11 @@ def _fetch(words: int, percent: int, rarity) -> Callable:
                 ends = np.searchsorted(line, np.arange(len(text) + 1))
                 sizes = np.diff(ends)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[text[keep]]), pa.array(number[keep].astype(np.int32)),
+                    [pa.array(docs[text[keep]]), pa.array(ids[text[keep]]), pa.array(number[keep].astype(np.int32)),
                      pa.array(sizes[keep].astype(np.int32)),
                      pa.array(prefix_sizes(sizes, percent)[keep].astype(np.int32)),
                      list_array(token[keep[line]].view(np.int64), np.append(0, np.cumsum(sizes[keep])))],
-                    ["doc", "line", "size", "prefix", "shared"])
+                    ["doc", "id", "line", "size", "prefix", "shared"])
     return run
 
 
@@ -212,34 +304,44 @@ def repeated_lines(documents: DataFrame, words: int = TOKEN_WORDS,
 
     Needs ``doc_id`` (whole numbers) and ``text``; other columns are ignored.
     Lines end at line feeds and count as earlier by ``doc_id``, then number; a
-    null id comes first.  A line with fewer words than a token is one token;
-    lines without words never match.  Lines match from a Jaccard similarity of
-    ``percent`` upwards.  Documents without such lines have no row.  Rows that
-    repeat a ``doc_id`` are never compared with each other.
+    null id comes first.  Tokens are runs of ``words`` words; a line with fewer
+    words is one token; lines without words never match.  Lines match from a
+    Jaccard similarity of ``percent`` upwards.  Documents without such lines
+    have no row.  Rows whose ``doc_id`` is null or repeated are separate
+    documents, one before the other, with a row each.
     """
-    spark = documents.sparkSession
+    rows = numbered(documents.select("doc_id", "text"), "documents-by-line")
+    return rows.join(_removed(rows, words, percent), "_row").select("doc_id", "removed")
+
+
+def _removed(rows: DataFrame, words: int = TOKEN_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``removed`` for every ``_row`` that has such lines."""
+    spark = rows.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                             "text")
+    keyed = rows.select(F.col("_row").alias("doc"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     rarity = spark.sparkContext.broadcast(token_rarity(keyed, words))
     edges = staged(keyed.mapInArrow(_deal(words, percent, rarity, buckets), _DEALT)
                    .repartitionById(buckets, F.col("bucket"))
                    .mapInArrow(_meet(percent), f"a {_LINE}, b {_LINE}, same boolean"), "line-edges")
-    copies = edges.where("same").select("a", "b")
+    copies = edges.where("same")
     # The first of equal lines stands for all: it meets whatever its copies meet.
-    maybe = edges.where("not same").select("a", "b").join(copies.select("a"), "a", "left_anti")
+    maybe = edges.where("not same").select("a", "b")
+    for end in ("a", "b"):
+        firsts = copies.select(F.col("a").alias(end), F.col("b").alias("_first"))
+        maybe = maybe.join(firsts, end, "left").withColumn(end, F.coalesce("_first", end)).drop("_first")
     units = staged(in_blocks(components(maybe, "line-candidates")), "line-groups")
     asked = (units.groupBy(F.col("node.doc").alias("doc"))
              .agg(F.collect_set("node.line").alias("asked")))  # at most a document's lines
     # What is asked for grows with the corpus: it is never broadcast, whatever it measures.
-    whole = keyed.join(asked.hint("merge"), "doc").select("doc", "text", "asked").mapInArrow(
+    whole = keyed.join(asked.hint("merge"), "doc").select("doc", "id", "text", "asked").mapInArrow(
         _fetch(words, percent, rarity),
-        "doc long, line int, size int, prefix int, shared array<long>")
+        "doc long, id long, line int, size int, prefix int, shared array<long>")
     members = whole.join(units.select("node.doc", "node.line", "unit"), ["doc", "line"])
-    near = compare_units(members, ["doc", "line"], _later(percent), "doc long, line int")
-    return (copies.select("a.doc", "a.line").unionByName(near).groupBy("doc")
-            .agg(F.sort_array(F.collect_set("line")).alias("removed"))
-            .select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "removed"))
+    near = compare_units(members, ["id", "doc", "line"], _later(percent), "doc long, line int")
+    return (edges.where("same").select("a.doc", "a.line").unionByName(near)
+            .groupBy(F.col("doc").alias("_row"))
+            .agg(F.sort_array(F.collect_set("line")).alias("removed")))
 
 
 def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
@@ -247,12 +349,12 @@ def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
 
     The other lines stay as they are.  A document that loses all its words goes.
     """
-    found = staged(repeated_lines(documents, **options), "repeated-lines").select(
-        F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
+    rows = numbered(documents, "documents-by-line")
+    found = staged(_removed(rows, **options), "repeated-lines").withColumnRenamed("removed", "_removed")
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.array_join(F.transform(left, lambda n: F.get(lines, n)), "\n")
-    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = rows.join(found, "_row", "left")
     return (joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
             .where(F.col("_removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .select(documents.columns))
@@ -261,10 +363,10 @@ def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document of ``documents`` with its number of lines and those to remove."""
     documents = spark.read.parquet(os.path.join(tables, "documents.parquet"))
-    found = repeated_lines(documents).withColumnRenamed("doc_id", "_id")
+    rows = numbered(documents.select("doc_id", "text"), "documents-by-line")
     text = F.coalesce("text", F.lit(""))
     lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
-    counts = documents.select("doc_id", lines.cast("long").alias("n_lines"))
-    return (counts.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    counts = rows.select("_row", "doc_id", lines.cast("long").alias("n_lines"))
+    return (counts.join(_removed(rows), "_row", "left")
             .select("doc_id", "n_lines",
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")))

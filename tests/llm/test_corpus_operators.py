@@ -92,6 +92,17 @@ def test_repeated_lines_match_all_pairs(spark):
     assert repeated_lines(rows.limit(0)).count() == 0
 
 
+def test_repeated_lines_with_null_and_repeated_ids(spark):
+    same = "a line that many documents have in common"
+    rows = spark.createDataFrame(
+        [(3, f"{same}\nonly here one two three"), (3, "first of its kind\nsecond of that sort"),
+         (3, f"other words stand here\n{same}"), (None, f"quite unique text\n{same}"),
+         (None, f"{same}\nmore text of another sort"), (8, "only here one two three\nlast")],
+        "doc_id long, text string").coalesce(1)
+    left = [line for r in without_repeated_lines(rows).collect() for line in r.text.split("\n")]
+    assert sorted(left) == sorted({line for r in rows.collect() for line in r.text.split("\n")})
+
+
 def test_equal_texts(spark):
     long = "x" * 3000
     texts = [None, "", " ", "a b", "ab ", "ab", long + "1", long + "2", long + " 1", "é", "é"]
