@@ -1,6 +1,6 @@
 """Removal of lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join over lines.  A line is the set of its five-word runs.
+An exact set-similarity join over lines.  A line is the set of its words.
 Words are ordered by rarity; lines that are similar must share one of their
 rarest few, so only these are dealt out and matched.  Lines that meet are told
 apart by their sizes and by sketches: bit fields in which every word flips one
@@ -29,7 +29,7 @@ from recflow.llm.sets import SetGroup, compare_units, components, in_blocks, lis
 from recflow.llm.staging import numbered, staged
 from recflow.llm.words import chunks, mix, split_words, windows
 
-TOKEN_WORDS = 5
+TOKEN_WORDS = 1
 PERCENT = 80
 NO_ID = -(1 << 63)  # stands for a null document id
 

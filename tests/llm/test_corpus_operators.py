@@ -92,6 +92,23 @@ def test_repeated_lines_match_all_pairs(spark):
     assert repeated_lines(rows.limit(0)).count() == 0
 
 
+def test_lines_that_differ_in_one_word(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in [*range(8, 80, 3), 127, 129, 150, 300, 600, 1200]:
+        line = [f"w{rng.randrange(10 ** 6)}" for _ in range(size)]
+        apart = [f"x{n}{size}" if n % 4 == 0 else w for n, w in enumerate(line)]  # below the threshold
+        lines += [line, [*line[:size // 2], f"new{size}", *line[size // 2 + 1:]], apart]
+    for n in range(100):  # more lines at one token than are listed pair by pair
+        lines.append([f"c{i}" for i in range(20)] + [f"d{n}"])
+    sets, expected = [set(line) for line in lines], []
+    for n, tokens in enumerate(sets):
+        if any(alike(tokens, other, 80) for other in sets[:n]):
+            expected.append(n)
+    found = repeated_lines(documents(spark, [" ".join(line) for line in lines])).collect()
+    assert sorted(r.doc_id for r in found) == expected
+
+
 def test_repeated_lines_with_null_and_repeated_ids(spark):
     same = "a line that many documents have in common"
     rows = spark.createDataFrame(
