@@ -37,10 +37,10 @@ _U64 = np.uint64
 _CELL_BITS, _SLICES = 18, 16
 _WIDEST = 16  # 64-bit fields in a sketch
 _MANY = 64  # lines at one token from which on links are followed, not listed pair by pair
-# Lines at their rarest tokens with their sketches; all lines by signature.
+# Lines at their rarest tokens with their sketches; one line per signature; lines equal to one of these.
 _DEALT = ("bucket int, docs array<long>, lines array<int>, sizes array<int>, tokens array<int>, "
           "sketches array<long>, all_docs array<long>, all_ids array<long>, all_lines array<int>, "
-          "sign_a array<long>, sign_b array<long>")
+          "sign_a array<long>, sign_b array<long>, equal_docs array<long>, equal_lines array<int>")
 _LINE = "struct<doc:bigint,line:int>"
 
 
@@ -124,7 +124,7 @@ def _sketches(token: np.ndarray, line: np.ndarray, widths: np.ndarray) -> np.nda
 
 
 def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
-    """The rarest tokens of each line, dealt out by token, and every line by its signature."""
+    """The rarest tokens of each line, dealt out by token, and different lines by their signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.arange(buckets + 1)
         for batch in batches:
@@ -153,7 +153,9 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
 
                 order, at = dealt(np.arange(len(token)), token)
                 line, token = line[order], token[order]
-                one, to = dealt(np.arange(len(text)), sign_a)
+                one, to = dealt(np.flatnonzero(first), sign_a[first])
+                # A line's copies may be a large part of all lines: they go by their row.
+                equal, by = dealt(np.flatnonzero(~first), mix(docs[text[~first]].astype(_U64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(edges[:-1], pa.int32()), list_array(docs[text[line]], at),
                      list_array(number[line], at), list_array(sizes[line].astype(np.int32), at),
@@ -162,7 +164,8 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
                                 np.append(0, np.cumsum(widths[line]))[at]),
                      list_array(docs[text[one]], to), list_array(ids[text[one]], to),
                      list_array(number[one], to), list_array(sign_a[one].view(np.int64), to),
-                     list_array(sign_b[one].view(np.int64), to)],
+                     list_array(sign_b[one].view(np.int64), to),
+                     list_array(docs[text[equal]], by), list_array(number[equal], by)],
                     [c.split()[0] for c in _DEALT.split(", ")])
     return run
 
@@ -239,9 +242,11 @@ def _candidates(tokens, sizes, sketches, percent: int) -> tuple[np.ndarray, np.n
     return a, b
 
 
-def _edges(a: tuple, b: tuple, same: bool) -> Iterator[pa.RecordBatch]:
+def _edges(a: tuple, b: tuple | None, same: bool) -> Iterator[pa.RecordBatch]:
     ends = [pa.StructArray.from_arrays([pa.array(docs), pa.array(lines)], ["doc", "line"])
-            for docs, lines in (a, b)]
+            for docs, lines in (a, b or a)]
+    if b is None:
+        ends[1] = pa.nulls(len(ends[0]), ends[0].type)
     table = pa.RecordBatch.from_arrays([*ends, pa.array(np.full(len(ends[0]), same))], ["a", "b", "same"])
     for first in range(0, table.num_rows, 50_000):
         yield table.slice(first, 50_000)
@@ -250,8 +255,12 @@ def _edges(a: tuple, b: tuple, same: bool) -> Iterator[pa.RecordBatch]:
 def _meet(percent: int) -> Callable:
     """Ties lines with the same signature, and lines that share a rare token and may be similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[b.column(c).flatten().to_numpy(zero_copy_only=False) for c in b.schema.names[1:]]
-                 for b in batches]
+        parts = []
+        for batch in batches:
+            *part, docs, lines = [batch.column(c).flatten().to_numpy(zero_copy_only=False)
+                                  for c in batch.schema.names[1:]]
+            yield from _edges((docs, lines), None, True)
+            parts.append([np.array(p) for p in part])
         if not parts:
             return
         (docs, lines, sizes, tokens, sketches, all_docs, all_ids, all_lines, sign_a,
@@ -324,7 +333,7 @@ def _removed(rows: DataFrame, words: int = TOKEN_WORDS, percent: int = PERCENT)
     edges = staged(keyed.mapInArrow(_deal(words, percent, rarity, buckets), _DEALT)
                    .repartitionById(buckets, F.col("bucket"))
                    .mapInArrow(_meet(percent), f"a {_LINE}, b {_LINE}, same boolean"), "line-edges")
-    copies = edges.where("same")
+    copies = edges.where("same and b is not null")
     # The first of equal lines stands for all: it meets whatever its copies meet.
     maybe = edges.where("not same").select("a", "b")
     for end in ("a", "b"):

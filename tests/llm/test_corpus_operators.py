@@ -4,12 +4,14 @@ import collections
 import itertools
 import random
 import re
+import types
 
 import numpy as np
+import pyarrow as pa
 
 from recflow.llm.chat import ROLES, START, RepairCosts, _moves, format_chats
 from recflow.llm.exact_dedup import equal_texts
-from recflow.llm.line_dedup import repeated_lines, without_repeated_lines
+from recflow.llm.line_dedup import _deal, repeated_lines, without_repeated_lines
 from recflow.llm.mixing import mix_documents, mix_plan
 from recflow.llm.near_dedup import duplicate_groups, one_per_group
 
@@ -120,6 +122,15 @@ def test_repeated_lines_with_null_and_repeated_ids(spark):
     assert sorted(left) == sorted({line for r in rows.collect() for line in r.text.split("\n")})
 
 
+def test_equal_lines_meet_others_once():
+    rows = pa.RecordBatch.from_pydict({"doc": list(range(50)), "id": list(range(50)),
+                                       "text": ["the same line everywhere"] * 50})
+    rarity = types.SimpleNamespace(value=np.zeros(1 << 18, np.uint8))
+    dealt = pa.Table.from_batches(_deal(1, 80, rarity, 4)(iter([rows])))
+    assert sum(map(len, dealt["all_docs"].to_pylist())) == 1
+    assert sorted(sum(dealt["equal_docs"].to_pylist(), [])) == list(range(1, 50))
+
+
 def test_equal_texts(spark):
     long = "x" * 3000
     texts = [None, "", " ", "a b", "ab ", "ab", long + "1", long + "2", long + " 1", "é", "é"]
