@@ -1,8 +1,7 @@
 """Licence recognition by known sentences.
 
-A text is cut into sentences, each sentence is normalised and looked up among
-the sentences that licences consist of, and the identifiers found are matched,
-in their order, against licence rules.  Everything is DataFrame expressions on
+A text is normalised and searched for the sentences that licences consist of,
+and the identifiers found are matched, in their order, against licence rules.  Everything is DataFrame expressions on
 one row at a time: no shuffle, no Python.
 """
 
@@ -68,42 +67,44 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
 ]
 
-_END = r"[.!?:]+(?=\s|$)|\n\s*\n"
-_BREAK = "␞"  # stands between sentences while a text is normalised
+_BLANK = r"\n[\s#/*;%<!>=-]*(?=\n)"  # a line without text, whatever marks it as a comment
+_STOP = r"(?<!\bv)[.!?]+(?=\s|$)"
+_BREAK, _PAUSE = "␞", "␤"  # no sentence runs over a break; at a pause one may start, end or go on
 
 
 def _plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _sentences(text: Column, end: str) -> Column:
-    """The sentences of ``text`` in lower case, words separated by one space."""
-    marked = F.regexp_replace(text, end, _BREAK)
-    plain = F.regexp_replace(F.lower(marked), f"[^a-z0-9{_BREAK}]+", " ")
-    return F.split(plain, f" ?{_BREAK} ?")
+def _normalised(text: Column) -> Column:
+    """``text`` in lower case with only its words, breaks and pauses."""
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _BLANK, _BREAK), _STOP, _BREAK)
+    return F.regexp_replace(F.regexp_replace(marked, r"[\n;:]", _PAUSE), f"[^a-z0-9{_BREAK}{_PAUSE}]+", " ")
 
 
 def recognised(text: Column, sentences: dict[str, str] = SENTENCES,
                rules: list[tuple[str, list[str]]] = RULES) -> Column:
     """A struct of ``sentences`` (identifiers in text order) and ``licences``.
 
-    A sentence may run over several lines, or start right after a line without
-    a full stop; both ways of reading the lines are tried.  ``licences`` lists
+    A sentence starts after another one, at the start of a line or after a colon
+    or semicolon, and may run over several lines, but not over a blank one.
+    ``licences`` lists
     each licence once, by rule order.  Sentences that a rule has used do not
     count for later rules; unknown sentences between them are passed over.
     Null and empty texts give empty lists.
     """
     known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (_plain(s), name)])
 
-    def found(end: str) -> Column:
-        return F.filter(F.transform(_sentences(text, end), lambda s: F.try_element_at(known, F.trim(s))),
-                        lambda name: name.isNotNull())
+    # Longer sentences first: some begin with a shorter one.
+    wanted = "|".join(s.replace(" ", f"[ {_PAUSE}]+")
+                      for s in sorted(map(_plain, sentences.values()), key=len, reverse=True))
+    edge = f"[{_BREAK}{_PAUSE}]"
+    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?:^|{edge}) *({wanted})(?= *(?:{edge}|$))"), 1)
+    found = F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(s, f"[ {_PAUSE}]+", " ")))
 
     # A known sentence holds one of its own longest words: without any, nothing can match.
     anchors = sorted({max(_plain(s).split(), key=len) for s in sentences.values()})
-    whole, by_line = found(_END), found(_END + r"|\n")
-    names = F.when(F.lower(text).rlike("|".join(anchors)),
-                   F.concat(whole, F.array_except(by_line, whole)))
+    names = F.when(F.lower(text).rlike("|".join(anchors)), found)
     names = F.coalesce(names, F.array().cast("array<string>"))
     steps = F.array(*[F.struct(F.lit(licence).alias("licence"),
                                F.lit(" " + "  ".join(map(re.escape, parts)) + " ").alias("parts"))

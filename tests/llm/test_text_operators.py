@@ -97,6 +97,13 @@ def test_licences(spark):
                      5: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+def test_licence_in_a_source_header(spark):
+    header = ('# Copyright 2020 The Authors\n{}# Licensed under the Apache License, Version 2.0 (the "License");\n'
+              "# you may not use this file except in compliance with the License.\n")
+    texts = [header.format("#\n"), header.format("")]
+    assert [r.licences for r in scan_licences(documents(spark, texts)).collect()] == [["Apache-2.0"]] * 2
+
+
 def test_page_layout():
     page = ("<head><title>no</title></head><h1>Big</h1><p>One <b>two</b>three<br>four<p>five"
             "<ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><div hidden>gone<p>too</div>"
