@@ -29,10 +29,6 @@ SENTENCES = {
     "apache-2-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may "
                        "not use this file except in compliance with the License.",
     "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later "
-                "version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, "
                  "are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this "
@@ -59,7 +55,6 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("Apache-2.0", ["apache-2-notice"]),
     ("Apache-2.0", ["apache-2"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
     ("GPL-3.0-only", ["gpl-3"]),
     ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-4.0", ["cc-by"]),
@@ -67,6 +62,63 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
 ]
 
+_FSF = "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, "
+# Licence family, version, its name and the date in the heading of its text.
+_GNU = [
+    ("GPL", "2.0", "GNU General Public License", "June 1991"),
+    ("GPL", "3.0", "GNU General Public License", "29 June 2007"),
+    ("LGPL", "2.0", "GNU Library General Public License", "June 1991"),
+    ("LGPL", "2.1", "GNU Lesser General Public License", "February 1999"),
+    ("LGPL", "3.0", "GNU Lesser General Public License", "29 June 2007"),
+    ("AGPL", "3.0", "GNU Affero General Public License", "19 November 2007"),
+]
+for _family, _version, _name, _date in _GNU:
+    _id, _number = f"{_family}-{_version}", _version.removesuffix(".0")
+    _key = _id.lower()
+    SENTENCES |= {
+        f"{_key}-later": _FSF.format(_name) + f"either version {_number} of the License, or (at your option) "
+                                              "any later version.",
+        f"{_key}-only": _FSF.format(_name) + f"version {_number} of the License.",
+        f"{_key}-version": _FSF.format(_name) + f"version {_number}.",
+        f"{_key}-text": f"{_name} Version {_number}, {_date}",
+        f"{_key}-licensed": f"Licensed under the {_name}, version {_number}.",
+    }
+    if _id != "GPL-3.0":
+        SENTENCES[f"{_key}-work"] = f"This work is licensed under the {_name}, version {_number}."
+    # The text of a licence ends with a model notice, which is not a second licence.
+    RULES += [(f"{_id}-only", [f"{_key}-text", f"{_key}-later"]), (f"{_id}-or-later", [f"{_key}-later"])]
+    RULES += [(f"{_id}-only", [f"{_key}-{part}"]) for part in ("only", "version", "text", "licensed", "work")
+              if f"{_key}-{part}" in SENTENCES]
+
+_ISC = "Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted"
+_KEPT = ", provided that the above copyright notice and this permission notice appear in all copies."
+# Further licences, each stated by any one of its sentences.
+_SINGLE = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); "
+                "you may not use this file except in compliance with the License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0", "Licensed under the Mozilla Public License, version 2.0."],
+    "ISC": [_ISC.format("and/or") + _KEPT, _ISC.format("and") + _KEPT, "Licensed under the ISC License."],
+    "0BSD": [_ISC.format("and/or") + "."],
+    "CC0-1.0": ["CC0 1.0 Universal", "Licensed under CC0 1.0.",
+                "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                "neighboring rights to this software to the public domain worldwide."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0.",
+                "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
+}
+for _id in dict.fromkeys([licence for licence, _ in RULES] + list(_SINGLE)):
+    for _n, _sentence in enumerate([f"SPDX-License-Identifier: {_id}", *_SINGLE.get(_id, [])]):
+        SENTENCES[f"{_id.lower()}-{_n or 'spdx'}"] = _sentence
+        RULES.append((_id, [f"{_id.lower()}-{_n or 'spdx'}"]))
+
 _BLANK = r"\n[\s#/*;%<!>=-]*(?=\n)"  # a line without text, whatever marks it as a comment
 _STOP = r"(?<!\bv)[.!?]+(?=\s|$)"
 _BREAK, _PAUSE = "␞", "␤"  # no sentence runs over a break; at a pause one may start, end or go on

@@ -97,6 +97,21 @@ def test_licences(spark):
                      5: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+def test_common_licences(spark):
+    gnu = ("Foo is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public "
+           "License as published by\nthe Free Software Foundation; either version {} of the License, or\n"
+           "(at your option) any later version.")
+    texts = {gnu.format("General", 2): "GPL-2.0-or-later", gnu.format("General", 3): "GPL-3.0-or-later",
+             gnu.format("Lesser General", 2.1): "LGPL-2.1-or-later",
+             gnu.format("Affero General", 3).replace("software;", "software:"): "AGPL-3.0-or-later",
+             "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+             "Licensed under the ISC License.": "ISC", "CC0 1.0 Universal": "CC0-1.0",
+             "This is free and unencumbered software released into the public domain.": "Unlicense",
+             "# SPDX-License-Identifier: Zlib\nimport os": "Zlib"}
+    found = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(texts))).collect()}
+    assert found == {n: [licence] for n, licence in enumerate(texts.values())}
+
+
 def test_licence_in_a_source_header(spark):
     header = ('# Copyright 2020 The Authors\n{}# Licensed under the Apache License, Version 2.0 (the "License");\n'
               "# you may not use this file except in compliance with the License.\n")
