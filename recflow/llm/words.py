@@ -104,12 +104,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False, lines: bool = False) -> Words:
-    """Find and hash the words of every text; ``lines`` adds line numbers."""
+def split_words(texts: pa.Array, fold_case: bool = False, lines: bool = False,
+                inside: bytes = _IS_WORD) -> Words:
+    """Find and hash the words of every text; ``lines`` adds line numbers.
+
+    ``inside`` has a 1 for every byte that belongs to a word and a 0 for the others.
+    """
     data, offsets = text_bytes(texts)
     if fold_case:
         data = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
-    inside = np.frombuffer(data.tobytes().translate(_IS_WORD), bool)
+    inside = np.frombuffer(data.tobytes().translate(inside), bool)
     # A word also starts where a text starts and ends where a text ends.
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
