@@ -6,8 +6,8 @@ rarest few, so only these are dealt out and matched.  Lines that meet are told
 apart by their sizes and by sketches: bit fields in which every word flips one
 bit, so two of them differ in no more bits than the lines differ in words.  The
 few pairs left are fetched with all their words and compared behind length,
-positional and suffix filters.  Equal lines are found by the signature of their
-whole set.
+positional and suffix filters.  Equal lines are brought together before, by the
+signature of their whole set, and only the first of them is dealt out.
 
 Rarity comes from a table of counts over all tokens of all documents.  The
 table has a fixed number of cells, so it stays small for any corpus; tokens that
@@ -32,15 +32,19 @@ from recflow.llm.words import chunks, mix, split_words, windows
 TOKEN_WORDS = 1
 PERCENT = 80
 NO_ID = -(1 << 63)  # stands for a null document id
+PAIRS_AT_ONCE = 1_000_000  # that wait to be written
 
 _U64 = np.uint64
 _CELL_BITS, _SLICES = 18, 16
 _WIDEST = 16  # 64-bit fields in a sketch
-_MANY = 64  # lines at one token from which on links are followed, not listed pair by pair
-# Lines at their rarest tokens with their sketches; one line per signature; lines equal to one of these.
+_MANY = 256  # lines at one token from which on links are followed, not listed pair by pair
+# Lines of a bucket, each with its rarest tokens, sketch and signature; lines equal to one of these.
+_SIGNED = ("bucket int, docs array<long>, ids array<long>, lines array<int>, sizes array<int>, "
+           "looks array<int>, tokens array<int>, sketches array<long>, sign_a array<long>, "
+           "sign_b array<long>, equal_docs array<long>, equal_lines array<int>")
+# Lines at each of their rarest tokens; lines that repeat another.
 _DEALT = ("bucket int, docs array<long>, lines array<int>, sizes array<int>, tokens array<int>, "
-          "sketches array<long>, all_docs array<long>, all_ids array<long>, all_lines array<int>, "
-          "sign_a array<long>, sign_b array<long>, equal_docs array<long>, equal_lines array<int>")
+          "early array<boolean>, sketches array<long>, equal_docs array<long>, equal_lines array<int>")
 _LINE = "struct<doc:bigint,line:int>"
 
 
@@ -123,10 +127,35 @@ def _sketches(token: np.ndarray, line: np.ndarray, widths: np.ndarray) -> np.nda
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
 
-def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
-    """The rarest tokens of each line, dealt out by token, and different lines by their signature."""
+def _packed(schema: str, groups: list[tuple[np.ndarray, list]]) -> pa.RecordBatch:
+    """A row per bucket.  Each group has its entries' buckets in order, and columns.
+
+    A column is an array with a value per entry, or a pair of all values and how many each entry has.
+    """
+    names = [c.split()[0] for c in schema.split(", ")]
+    last = max((int(bucket[-1]) for bucket, _ in groups if len(bucket)), default=-1)
+    edges = np.arange(last + 2)
+    columns, used = [pa.array(edges[:-1], pa.int32())], np.zeros(last + 1, bool)
+    for bucket, values in groups:
+        at = np.searchsorted(bucket, edges)
+        used |= np.diff(at) > 0
+        for value in values:
+            flat, ends = (value, at) if isinstance(value, np.ndarray) else (
+                value[0], np.append(0, np.cumsum(value[1]))[at])
+            columns.append(list_array(flat, ends))
+    return pa.RecordBatch.from_arrays(columns, names).filter(pa.array(used))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The flat columns of all rows of a partition, which holds one bucket."""
+    parts = [[np.array(batch.column(c).flatten().to_numpy(zero_copy_only=False)) for c in batch.schema.names[1:]]
+             for batch in batches]
+    return list(map(np.concatenate, zip(*parts)))
+
+
+def _sign(words: int, percent: int, rarity, buckets: int) -> Callable:
+    """Every different line once per batch, dealt out by the signature of its tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.arange(buckets + 1)
         for batch in batches:
             for rows in chunks(batch, "text", 2 << 20):
                 docs, ids = rows.column("doc").to_numpy(), rows.column("id").to_numpy()
@@ -138,35 +167,53 @@ def _deal(words: int, percent: int, rarity, buckets: int) -> Callable:
                                   for seed in (1, 2))
                 widths = _widths(sizes)
                 sketches, start = _sketches(token, line, widths), np.cumsum(widths) - widths
-                # Of equal lines in these rows, only the first has to meet others.
                 order = np.lexsort((number, docs[text], ids[text], sign_b, sign_a))
-                first = np.zeros(len(text), bool)
-                first[order[runs(sign_a[order], sign_b[order])] if len(order) else order] = True
-                look = np.where(first, prefix_sizes(sizes, percent), 0)
-                early = np.arange(len(token)) - ends[line] < look[line]
-                token, line = token[early], line[early]
-
-                def dealt(which: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                    bucket = (key % _U64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    return which[order], np.searchsorted(bucket[order], edges)
-
-                order, at = dealt(np.arange(len(token)), token)
-                line, token = line[order], token[order]
-                one, to = dealt(np.flatnonzero(first), sign_a[first])
+                new = _changes(sign_a[order], sign_b[order])
+                one, bucket = _dealt(order[new], sign_a[order[new]], buckets)
                 # A line's copies may be a large part of all lines: they go by their row.
-                equal, by = dealt(np.flatnonzero(~first), mix(docs[text[~first]].astype(_U64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(edges[:-1], pa.int32()), list_array(docs[text[line]], at),
-                     list_array(number[line], at), list_array(sizes[line].astype(np.int32), at),
-                     list_array((token >> _U64(32)).astype(np.uint32).view(np.int32), at),
-                     list_array(sketches[_spans(start[line], widths[line])],
-                                np.append(0, np.cumsum(widths[line]))[at]),
-                     list_array(docs[text[one]], to), list_array(ids[text[one]], to),
-                     list_array(number[one], to), list_array(sign_a[one].view(np.int64), to),
-                     list_array(sign_b[one].view(np.int64), to),
-                     list_array(docs[text[equal]], by), list_array(number[equal], by)],
-                    [c.split()[0] for c in _DEALT.split(", ")])
+                equal, by = _dealt(order[~new], mix(docs[text[order[~new]]].astype(_U64)), buckets)
+                looks = prefix_sizes(sizes, percent)[one]
+                early = (token[_spans(ends[one], looks)] >> _U64(32)).astype(np.uint32).view(np.int32)
+                yield _packed(_SIGNED, [
+                    (bucket, [docs[text[one]], ids[text[one]], number[one], sizes[one].astype(np.int32),
+                              looks.astype(np.int32), (early, looks),
+                              (sketches[_spans(start[one], widths[one])], widths[one]),
+                              sign_a[one].view(np.int64), sign_b[one].view(np.int64)]),
+                    (by, [docs[text[equal]], number[equal]])])
+    return run
+
+
+def _dealt(which: np.ndarray, key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """``which`` in the order of their buckets, and these."""
+    bucket = (key % _U64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return which[order], bucket[order]
+
+
+def _deal(percent: int, buckets: int) -> Callable:
+    """The first of equal lines at each of its rarest tokens, dealt out by token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if signed := _gathered(batches):
+            (docs, ids, lines, sizes, looks, tokens, sketches, sign_a, sign_b, equal_docs,
+             equal_lines) = signed
+            order = np.lexsort((lines, docs, ids, sign_b, sign_a))
+            new = _changes(sign_a[order], sign_b[order])
+            first, later = order[new], order[~new]
+            looks, widths = looks.astype(np.int64), _widths(sizes)
+            start, at = np.cumsum(looks) - looks, np.cumsum(widths) - widths
+            token = tokens[_spans(start[first], looks[first])]
+            place = _spans(np.zeros(len(first), np.int64), looks[first])
+            # The shorter line of a pair has their first common token this early.
+            early = place <= np.repeat(sizes[first] - -(-2 * percent * sizes[first].astype(np.int64) // (100 + percent)),
+                                       looks[first])
+            entry, bucket = _dealt(np.arange(len(token)), token.view(np.uint32).astype(_U64), buckets)
+            line, token, early = np.repeat(first, looks[first])[entry], token[entry], early[entry]
+            equal_docs, equal_lines = np.append(equal_docs, docs[later]), np.append(equal_lines, lines[later])
+            equal, by = _dealt(np.arange(len(equal_docs)), mix(equal_docs.astype(_U64)), buckets)
+            yield _packed(_DEALT, [
+                (bucket, [docs[line], lines[line], sizes[line], token, early,
+                          (sketches[_spans(at[line], widths[line])], widths[line])]),
+                (by, [equal_docs[equal], equal_lines[equal]])])
     return run
 
 
@@ -176,14 +223,6 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def _close(sizes: np.ndarray, sketches: np.ndarray, percent: int, a, b) -> np.ndarray:
-    """Whether lines ``a`` and ``b`` may be similar, by their sizes and sketches."""
-    small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
-    differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
-    return ((100 * small >= percent * large)
-            & ((100 + percent) * differ <= (100 - percent) * (small + large)))
-
-
 def _follow(left: np.ndarray, close: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ties that connect what is close, directly or through others; none is reached twice."""
     while len(left):
@@ -193,40 +232,49 @@ def _follow(left: np.ndarray, close: Callable) -> Iterator[tuple[np.ndarray, np.
             for at in range(len(group)):
                 if not len(left):
                     break
-                near = close(group[at:at + 1], left)
+                near = close(group[at], left)
                 if near.any():
                     yield np.repeat(group[at], near.sum()), left[near]
                     reached.append(left[near])
                     left = left[~near]
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray, sketches: np.ndarray,
+def _pairs(tokens: np.ndarray, sizes: np.ndarray, early: np.ndarray, sketches: np.ndarray,
            percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Entries with the same token that may be similar; sorted by token, then size."""
     starts = np.append(np.flatnonzero(_changes(tokens)), len(tokens))
     counts = np.diff(starts)
 
-    def close(a, b):
-        return _close(sizes, sketches, percent, a, b)
+    def alike(a, b):
+        """Whether sketches differ in no more bits than similar lines may in tokens."""
+        differ = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+
+    def close(one, others):
+        """The same for one line and others in the order of their sizes."""
+        low = np.searchsorted(sizes[others], -(-percent * sizes[one] // 100))
+        high = np.searchsorted(sizes[others], 100 * sizes[one] // percent, side="right")
+        near = np.zeros(len(others), bool)
+        near[low:high] = alike(np.array([one]), others[low:high])
+        return near
 
     for group in np.flatnonzero(counts > _MANY):
         yield from _follow(np.arange(starts[group], starts[group + 1]), close)
     last = np.repeat(starts[1:], counts)
-    one = np.flatnonzero(np.repeat(counts <= _MANY, counts))
+    one = np.flatnonzero(np.repeat(counts <= _MANY, counts) & early)
     for step in range(1, _MANY):
         one = one[one + step < last[one]]
         one = one[100 * sizes[one] >= percent * sizes[one + step]]
         if not len(one):
             break
-        near = one[close(one, one + step)]
+        near = one[alike(one, one + step)]
         yield near, near + step
 
 
-def _candidates(tokens, sizes, sketches, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(tokens, sizes, early, sketches, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All :func:`_pairs`, lines with sketches of one width at a time."""
     widths = _widths(sizes)
     start = np.cumsum(widths) - widths
-    found = [(np.zeros(0, np.int64),) * 2]
     for width in np.unique(widths):
         mine = np.flatnonzero(widths == width)
         # Somewhat longer lines may be similar, too: their sketches are folded to this width.
@@ -237,44 +285,47 @@ def _candidates(tokens, sizes, sketches, percent: int) -> tuple[np.ndarray, np.n
         both = np.concatenate([mine, wider])
         order = np.lexsort((both, sizes[both], tokens[both]))
         both = both[order]
-        found += [(both[a], both[b]) for a, b in _pairs(tokens[both], sizes[both], fields[order], percent)]
-    a, b = map(np.concatenate, zip(*found))
-    return a, b
+        for a, b in _pairs(tokens[both], sizes[both], early[both], fields[order], percent):
+            yield both[a], both[b]
 
 
-def _edges(a: tuple, b: tuple | None, same: bool) -> Iterator[pa.RecordBatch]:
+def _edges(a: tuple, b: tuple | None) -> Iterator[pa.RecordBatch]:
     ends = [pa.StructArray.from_arrays([pa.array(docs), pa.array(lines)], ["doc", "line"])
             for docs, lines in (a, b or a)]
     if b is None:
         ends[1] = pa.nulls(len(ends[0]), ends[0].type)
-    table = pa.RecordBatch.from_arrays([*ends, pa.array(np.full(len(ends[0]), same))], ["a", "b", "same"])
+    table = pa.RecordBatch.from_arrays(ends, ["a", "b"])
     for first in range(0, table.num_rows, 50_000):
         yield table.slice(first, 50_000)
 
 
+def _once(pairs: list, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of entries without those whose lines are already in another one."""
+    a, b = map(np.concatenate, zip(*pairs))
+    first = np.unique(owner[a] * (int(owner.max()) + 1) + owner[b], return_index=True)[1]
+    return a[first], b[first]
+
+
 def _meet(percent: int) -> Callable:
-    """Ties lines with the same signature, and lines that share a rare token and may be similar."""
+    """Ties lines that share a rare token and may be similar; lines that repeat another stand alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            *part, docs, lines = [batch.column(c).flatten().to_numpy(zero_copy_only=False)
-                                  for c in batch.schema.names[1:]]
-            yield from _edges((docs, lines), None, True)
-            parts.append([np.array(p) for p in part])
-        if not parts:
-            return
-        (docs, lines, sizes, tokens, sketches, all_docs, all_ids, all_lines, sign_a,
-         sign_b) = map(np.concatenate, zip(*parts))
-        del parts
-        order = np.lexsort((all_lines, all_docs, all_ids, sign_b, sign_a))
-        all_docs, all_lines = all_docs[order], all_lines[order]
-        new = _changes(sign_a[order], sign_b[order])
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = np.flatnonzero(~new)
-        first = first[later]
-        yield from _edges((all_docs[later], all_lines[later]), (all_docs[first], all_lines[first]), True)
-        a, b = _candidates(tokens, sizes.astype(np.int64), sketches.view(_U64), percent)
-        yield from _edges((docs[a], lines[a]), (docs[b], lines[b]), False)
+        if dealt := _gathered(batches):
+            docs, lines, sizes, tokens, early, sketches, equal_docs, equal_lines = dealt
+            yield from _edges((equal_docs, equal_lines), None)
+            order = np.lexsort((lines, docs))
+            owner = np.zeros(len(order), np.int64)
+            owner[order] = np.cumsum(_changes(docs[order], lines[order]))
+            waiting, count = [], 0
+            for pair in _candidates(tokens, sizes.astype(np.int64), early, sketches.view(_U64), percent):
+                waiting.append(pair)
+                count += len(pair[0])
+                if count > PAIRS_AT_ONCE:
+                    a, b = _once(waiting, owner)
+                    waiting, count = [], 0
+                    yield from _edges((docs[a], lines[a]), (docs[b], lines[b]))
+            if waiting:
+                a, b = _once(waiting, owner)
+                yield from _edges((docs[a], lines[a]), (docs[b], lines[b]))
     return run
 
 
@@ -319,7 +370,7 @@ def repeated_lines(documents: DataFrame, words: int = TOKEN_WORDS,
     have no row.  Rows whose ``doc_id`` is null or repeated are separate
     documents, one before the other, with a row each.
     """
-    rows = numbered(documents.select("doc_id", "text"), "documents-by-line")
+    rows = numbered(documents.select("doc_id", "text"), "documents-by-line").select("_row", "_kept.*")
     return rows.join(_removed(rows, words, percent), "_row").select("doc_id", "removed")
 
 
@@ -330,15 +381,12 @@ def _removed(rows: DataFrame, words: int = TOKEN_WORDS, percent: int = PERCENT)
     keyed = rows.select(F.col("_row").alias("doc"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     rarity = spark.sparkContext.broadcast(token_rarity(keyed, words))
-    edges = staged(keyed.mapInArrow(_deal(words, percent, rarity, buckets), _DEALT)
-                   .repartitionById(buckets, F.col("bucket"))
-                   .mapInArrow(_meet(percent), f"a {_LINE}, b {_LINE}, same boolean"), "line-edges")
-    copies = edges.where("same and b is not null")
-    # The first of equal lines stands for all: it meets whatever its copies meet.
-    maybe = edges.where("not same").select("a", "b")
-    for end in ("a", "b"):
-        firsts = copies.select(F.col("a").alias(end), F.col("b").alias("_first"))
-        maybe = maybe.join(firsts, end, "left").withColumn(end, F.coalesce("_first", end)).drop("_first")
+    # Equal lines are brought together first, so that only one of them meets others.
+    signed = (keyed.mapInArrow(_sign(words, percent, rarity, buckets), _SIGNED)
+              .repartitionById(buckets, F.col("bucket")))
+    dealt = signed.mapInArrow(_deal(percent, buckets), _DEALT).repartitionById(buckets, F.col("bucket"))
+    edges = staged(dealt.mapInArrow(_meet(percent), f"a {_LINE}, b {_LINE}"), "line-edges")
+    maybe = edges.where("b is not null")
     units = staged(in_blocks(components(maybe, "line-candidates")), "line-groups")
     asked = (units.groupBy(F.col("node.doc").alias("doc"))
              .agg(F.collect_set("node.line").alias("asked")))  # at most a document's lines
@@ -348,7 +396,7 @@ def _removed(rows: DataFrame, words: int = TOKEN_WORDS, percent: int = PERCENT)
         "doc long, id long, line int, size int, prefix int, shared array<long>")
     members = whole.join(units.select("node.doc", "node.line", "unit"), ["doc", "line"])
     near = compare_units(members, ["id", "doc", "line"], _later(percent), "doc long, line int")
-    return (edges.where("same").select("a.doc", "a.line").unionByName(near)
+    return (edges.where("b is null").select("a.doc", "a.line").unionByName(near)
             .groupBy(F.col("doc").alias("_row"))
             .agg(F.sort_array(F.collect_set("line")).alias("removed")))
 
@@ -359,20 +407,21 @@ def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     The other lines stay as they are.  A document that loses all its words goes.
     """
     rows = numbered(documents, "documents-by-line")
-    found = staged(_removed(rows, **options), "repeated-lines").withColumnRenamed("removed", "_removed")
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(left, lambda n: F.get(lines, n)), "\n")
-    joined = rows.join(found, "_row", "left")
-    return (joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
-            .where(F.col("_removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .select(documents.columns))
+    found = staged(_removed(rows.select("_row", "_kept.doc_id", "_kept.text"), **options), "repeated-lines")
+    lines = F.split("_kept.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+    text = F.when(F.col("removed").isNull(), F.col("_kept.text")).otherwise(
+        F.array_join(F.transform(left, lambda n: F.get(lines, n)), "\n"))
+    return (rows.join(found, "_row", "left").withColumn("_text", text)
+            .where(F.col("removed").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*[(F.col("_text") if c == "text" else F.col("_kept").getField(c)).alias(c)
+                      for c in documents.columns]))
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document of ``documents`` with its number of lines and those to remove."""
     documents = spark.read.parquet(os.path.join(tables, "documents.parquet"))
-    rows = numbered(documents.select("doc_id", "text"), "documents-by-line")
+    rows = numbered(documents.select("doc_id", "text"), "documents-by-line").select("_row", "_kept.*")
     text = F.coalesce("text", F.lit(""))
     lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     counts = rows.select("_row", "doc_id", lines.cast("long").alias("n_lines"))

@@ -6,8 +6,8 @@ leaves some out.  Each document of a source is expected
 ``target / source size`` times.  The expected copies are summed along the
 source, ordered by document size; one random offset per source is added, and
 a document is emitted once for every whole number its interval passes.  Sizes
-alternate along the order, so the words taken stay within about one document
-of the target.
+rise along the order, so the words taken stay within about one document of the
+target.
 
 Everything is DataFrame operations.  The sort spreads a large source over
 many tasks, and only rows without text are sorted.
@@ -53,7 +53,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     # The share per weight left for a source once all before it are at their limit.
     free = ((F.col("all_words") - F.col("limits") + F.col("limit"))
             / (F.col("all_weights") - F.col("weights") + F.col("weight")))
-    level = (filled.where(free <= F.col("level")).agg(F.min(F.struct("level", free.alias("free")))
+    level = (filled.where(free <= F.col("level")).agg(F.min(F.struct("_part", "_place", free.alias("free")))
                                                       .alias("first"))
              .select(F.coalesce(F.col("first.free"), F.lit(0.0)).alias("free")))
     return (by_level.crossJoin(F.broadcast(level))  # one row
@@ -110,12 +110,11 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     repeated are separate documents.
     """
     rows = numbered(documents, "documents-to-mix")
-    plan = (_plan(rows, ["doc_id", "_row"], **options).where("copies > 0")
-            .select("_row", F.col("copies").alias("_mix_copies")))
-    joined = rows.join(plan, "_row")
-    return (joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")
-                                                                .cast("int"))))
-            .select(*[joined[c] for c in documents.columns]))
+    plan = _plan(rows.select("_row", *[F.col("_kept").getField(c).alias(c) for c in ("doc_id", "source", "text")]),
+                 ["doc_id", "_row"], **options).where("copies > 0").select("_row", "copies")
+    return (rows.join(plan, "_row")
+            .select("_kept", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+            .select("_kept.*"))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -175,8 +175,8 @@ def duplicate_groups(documents: DataFrame, words: int = NGRAM_WORDS,
     (smallest ``doc_id`` of the group) for every row.  Rows whose ``doc_id`` is
     null or repeated are separate documents; null counts as the smallest id.
     """
-    return _by_id(_row_groups(numbered(documents.select("doc_id", "text"), "documents-to-group"),
-                              words, percent))
+    rows = numbered(documents.select("doc_id", "text"), "documents-to-group").select("_row", "_kept.*")
+    return _by_id(_row_groups(rows, words, percent))
 
 
 def _row_groups(rows: DataFrame, words: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -225,8 +225,9 @@ def _by_id(groups: DataFrame) -> DataFrame:
 def one_per_group(documents: DataFrame, **options) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group; of rows that share it, one."""
     rows = numbered(documents, "documents-to-group")
-    later = _row_groups(rows, **options).where("doc <> first.doc").select(F.col("doc").alias("_row"))
-    return rows.join(later, "_row", "left_anti").select(documents.columns)
+    groups = _row_groups(rows.select("_row", "_kept.doc_id", "_kept.text"), **options)
+    later = groups.where("doc <> first.doc").select(F.col("doc").alias("_row"))
+    return rows.join(later, "_row", "left_anti").select("_kept.*")
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

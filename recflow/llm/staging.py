@@ -23,12 +23,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` staged with ``_row``, a number of its own for every row.
+    """``df`` staged as ``_kept``, a struct of all its columns, with a number for every row, ``_row``.
 
     Ids may be null or repeated; this number tells such rows apart, and stays
-    the same however often the table is read.
+    the same however often the table is read.  No column's name can clash with it.
     """
-    return staged(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    return staged(df.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_kept")), name)
 
 
 def ordered(df: DataFrame, order: list[Column], name: str) -> DataFrame:

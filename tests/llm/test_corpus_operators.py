@@ -11,8 +11,8 @@ import pyarrow as pa
 
 from recflow.llm.chat import ROLES, START, RepairCosts, _moves, format_chats
 from recflow.llm.exact_dedup import equal_texts
-from recflow.llm.line_dedup import _deal, repeated_lines, without_repeated_lines
-from recflow.llm.mixing import mix_documents, mix_plan
+from recflow.llm.line_dedup import _sign, repeated_lines, without_repeated_lines
+from recflow.llm.mixing import mix_documents, mix_plan, source_targets
 from recflow.llm.near_dedup import duplicate_groups, one_per_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,8 +126,8 @@ def test_equal_lines_meet_others_once():
     rows = pa.RecordBatch.from_pydict({"doc": list(range(50)), "id": list(range(50)),
                                        "text": ["the same line everywhere"] * 50})
     rarity = types.SimpleNamespace(value=np.zeros(1 << 18, np.uint8))
-    dealt = pa.Table.from_batches(_deal(1, 80, rarity, 4)(iter([rows])))
-    assert sum(map(len, dealt["all_docs"].to_pylist())) == 1
+    dealt = pa.Table.from_batches(_sign(1, 80, rarity, 4)(iter([rows])))
+    assert sum(map(len, dealt["docs"].to_pylist())) == 1
     assert sorted(sum(dealt["equal_docs"].to_pylist(), [])) == list(range(1, 50))
 
 
@@ -171,6 +171,37 @@ def test_mix_reaches_its_targets(spark):
     assert mix_plan(rows.limit(0)).count() == 0
 
 
+def shared_out(sizes, weights=(1, 2, 3), most=3):
+    """Targets by sharing out all words again and again among the sources below their limit."""
+    targets, open_ = [0.0] * len(sizes), set(range(len(sizes)))
+    while open_:
+        level = (sum(sizes) - sum(t for n, t in enumerate(targets) if n not in open_)) / sum(weights[n % 3] for n in open_)
+        full = {n for n in open_ if level * weights[n % 3] >= most * sizes[n]}
+        for n in full or open_:
+            targets[n] = float(most * sizes[n]) if full else level * weights[n % 3]
+        open_ = open_ - full if full else set()
+    return targets
+
+
+def test_targets_when_sources_tie(spark):
+    rng = random.Random(4)
+    for sizes in [[10, 20, 30], [3, 6], [0, 0], [0, 5, 5], [7] * 9, [rng.choice([0, 1, 2, 40]) for _ in range(12)]]:
+        sources = spark.createDataFrame([(f"s{n:02}", size) for n, size in enumerate(sizes)],
+                                        "source string, source_size long")
+        got = [r.target for r in sorted(source_targets(sources).collect())]
+        assert np.allclose(got, shared_out(sizes)), sizes
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    own = ["_row", "_kept", "_mix_copies", "copies", "removed", "_text", "doc", "root", "_removed", "a.b"]
+    rows = [(n, f"word{n} and some more of text {n}\nmore{n}", "s", "en", *range(n, n + len(own))) for n in range(20)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", "lang", *own])
+    for stage in (without_repeated_lines, one_per_group, mix_documents):
+        got = stage(table)
+        assert got.columns == table.columns
+        assert {tuple(r)[4:] for r in got.collect()} <= {r[4:] for r in rows}, stage
+
+
 def test_mix_with_null_and_repeated_ids(spark):
     ids = [None] * 40 + [7] * 40 + list(range(100, 140))
     rows = spark.createDataFrame([(i, f"t{n} w w", "abc"[n % 3]) for n, i in enumerate(ids)],
