@@ -87,6 +87,13 @@ class PieceEncoder:
         self.words = re.compile(f"{SPACE}({run}{SPACE}*[^{SPACE}]+|{SPACE}*)")
         self.forget()
 
+    def __enter__(self) -> PieceEncoder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        """A worker lives on after its task; the words it learnt would only take up memory."""
+        self.forget()
+
     def forget(self) -> None:
         self.codes = _Codes()
         self.flat = np.zeros(0, np.int32)
@@ -255,13 +262,13 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(model.value)
-        for batch in batches:
-            for rows in chunks(batch, "text"):
-                ids, bounds = encoder.encode(rows.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)],
-                    ["doc_id", "token_ids"])
+        with encoder_for(model.value) as encoder:
+            for batch in batches:
+                for rows in chunks(batch, "text"):
+                    ids, bounds = encoder.encode(rows.column("text").to_pylist())
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)],
+                        ["doc_id", "token_ids"])
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")

@@ -134,11 +134,11 @@ def quality_rules(documents: DataFrame, model: bytes, bands: dict[str, Band] | N
     names = ["doc_id", *(c.split()[0] for c in SCHEMA.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(model.value)
-        for batch in batches:
-            for rows in chunks(batch, "text"):
-                columns = [pa.array(c) for c in judge(rows, encoder, bands, other)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names)
+        with encoder_for(model.value) as encoder:
+            for batch in batches:
+                for rows in chunks(batch, "text"):
+                    columns = [pa.array(c) for c in judge(rows, encoder, bands, other)]
+                    yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text", "lang").mapInArrow(run, f"doc_id {kind}, {SCHEMA}")
@@ -151,10 +151,10 @@ def passing_documents(documents: DataFrame, model: bytes, bands: dict[str, Band]
     model = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(model.value)
-        for batch in batches:
-            for rows in chunks(batch, "text"):
-                yield rows.filter(pa.array(judge(rows, encoder, bands, other)[-1]))
+        with encoder_for(model.value) as encoder:
+            for batch in batches:
+                for rows in chunks(batch, "text"):
+                    yield rows.filter(pa.array(judge(rows, encoder, bands, other)[-1]))
 
     return documents.mapInArrow(run, documents.schema)
 
