@@ -21,7 +21,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,20 +143,29 @@ def meeting_groups(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
     The result adds ``asks`` (true for rows of ``left``) and the group's ``dim``,
     ``lo`` and ``hi``.  Every pair of rows with vectors of one length meets in
     exactly one group.  There are as many groups as keep all cores at work,
-    unless they would be very small.
+    unless they would be very small; for that the larger table is split, as the
+    other one is copied to every part.  Rows of ``left`` may name ids of ``right``
+    to ``skip``; each group gets those that it holds.
     """
     n_left, n_right = left.count(), right.count()
     cores = left.sparkSession.sparkContext.defaultParallelism
-    lefts = max(1, math.ceil(n_left / block_size))
-    rights = max(1, math.ceil(n_right / block_size),
-                 min(math.ceil(n_right / 128), math.ceil(2 * cores / lefts)))
+    lefts, rights = (max(1, math.ceil(n / block_size)) for n in (n_left, n_right))
+    if n_left > n_right:
+        lefts = max(lefts, min(math.ceil(n_left / 128), math.ceil(2 * cores / rights)))
+    else:
+        rights = max(rights, min(math.ceil(n_right / 128), math.ceil(2 * cores / lefts)))
+    none = F.array().cast("array<int>")
+
+    def block(key: Column, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
     def dealt(rows: DataFrame, asks: bool) -> DataFrame:
         mine, others = (lefts, rights) if asks else (rights, lefts)
-        own = F.pmod(F.xxhash64("id"), F.lit(mine)).cast("int")
-        spread = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return rows.select("id", "vector", F.lit(asks).alias("asks"), F.size("vector").alias("dim"),
-                           (own if asks else spread).alias("lo"), (spread if asks else own).alias("hi"))
+        own, spread = block(F.col("id"), mine), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        skip = F.col("skip") if "skip" in rows.columns else none
+        rows = rows.select("id", "vector", F.lit(asks).alias("asks"), F.size("vector").alias("dim"),
+                           skip.alias("skip"), (own if asks else spread).alias("lo"), (spread if asks else own).alias("hi"))
+        return rows.withColumn("skip", F.filter("skip", lambda i: block(i, rights) == F.col("hi"))) if asks else rows
 
     return dealt(left, True).unionByName(dealt(right, False))
 

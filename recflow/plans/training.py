@@ -117,6 +117,13 @@ def recommend_for_users(spark: SparkSession, tables: str, k: int = 20) -> DataFr
             .select("user_idx", "r.rank", "r.item_idx", "r.prediction"))
 
 
+def user_recommendations_excluding_rated(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """Each user's top-k items among those that the user has not rated yet."""
+    users, items, indexed, model = fit_model(TableFolder(spark, tables).reviews())
+    rated = E.rating_triples(indexed).where(~F.isnan("rating"))
+    return Fz.recommend_for_users(model, users, items, k, rated)
+
+
 def user_recommendations_with_titles(spark: SparkSession, tables: str,
                                      k: int = 20) -> DataFrame:
     """Each reviewer's top-k products by id and every distinct catalog title."""

@@ -13,6 +13,12 @@ previous contents only once the new write has completed, and a multi-table
 publish is seen all at once or not at all.  Appends are keyed by a batch id:
 writing the same batch again replaces that batch, so replays add nothing.
 
+Overwrites leave the copies they replace.  :meth:`TableStore.remove_replaced`
+deletes those that the same store object wrote, once no reader needs them.
+
+:class:`KeyedTable` keeps one row per key and takes new rows by merging; it
+writes anew only the parts of the table that these fall into.
+
 Non-file formats (for example a document-store connector) pass straight
 through to ``DataFrameWriter.format(...).options(...)``.
 """
@@ -22,8 +28,10 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -46,6 +54,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = options or {}
+        self._written: dict[str, list[str]] = {}  # versions of each table that this object wrote
 
     # -- helpers ---------------------------------------------------------
     def _is_files(self) -> bool:
@@ -91,8 +100,53 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.root}/{name}/v={version}")
         self._commit(f"{self.root}/{name}", version)
+        self._written.setdefault(name, []).append(version)
         return version
 
+    def _delete(self, path: str) -> None:
+        target, files = self._files(path)
+        files.delete(target, True)
+
+    def _files(self, path: str):
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target, target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    @contextmanager
+    def reading(self, name: str, schema=None) -> Iterator[DataFrame]:
+        """:meth:`read`, with a promise that the copy stays until the block ends.
+
+        The promise is a small file beside the table, so that it also holds for
+        the store objects of other sessions.
+        """
+        version = self.current_version(name)
+        lease, files = self._files(f"{self.root}/{name}/_readers/{version}/{uuid.uuid4().hex}")
+        files.create(lease).close()
+        try:
+            reader = self.spark.read.format(self.fmt).options(**self.options)
+            reader = reader if schema is None else reader.schema(schema)
+            yield reader.load(f"{self.root}/{name}/v={version}")
+        finally:
+            files.delete(lease, False)
+
+    def remove_replaced(self, name: str, keep: int = 1) -> list[str]:
+        """Delete replaced copies of ``name`` that this object wrote; returns their versions.
+
+        The ``keep`` newest replaced copies stay for readers that began before
+        the last overwrites, and so do those that :meth:`reading` holds.  Copies
+        that others wrote are theirs to delete.
+        """
+        replaced = self._versions(f"{self.root}/{name}")[:-1]
+        removed = []
+        for version in replaced[:len(replaced) - keep]:
+            readers, files = self._files(f"{self.root}/{name}/_readers/{version}")
+            in_use = files.exists(readers) and len(files.listStatus(readers)) > 0
+            if version in self._written.get(name, ()) and not in_use:
+                self._delete(f"{self.root}/{name}/_commits/{version}")
+                self._delete(f"{self.root}/{name}/v={version}")
+                self._written[name].remove(version)
+                removed.append(version)
+        return removed
+
     def current_version(self, name: str) -> str | None:
         versions = self._versions(f"{self.root}/{name}")
         return versions[-1] if versions else None
@@ -177,6 +231,62 @@ class TableStore:
             .load(f"{self.root}/_runs/{run}/{name}")
 
 
+class KeyedTable:
+    """A stored table with one row per key, kept current by merging new rows.
+
+    Rows lie in buckets by a hash of their key.  A merge reads and writes only the
+    buckets that its rows fall into.  Its marker names the folder of every bucket,
+    so readers see all of a merge or nothing.  Layout below the table's folder::
+
+        merged/v=<version>/_bucket=<n>/...   the buckets that one merge wrote
+        merged/_commits/<version>            where every bucket lies since then
+
+    Of rows with one key, the one with the largest ``order`` stays.  Merging the
+    same rows again, or in another order, therefore changes nothing.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: T.StructType, keys: list[str],
+                 order: Column, buckets: int = 64):
+        self.store, self.schema, self.keys, self.order, self.buckets = store, schema, keys, order, buckets
+        self.folder = f"{store.root}/{name}/merged"
+
+    def _places(self) -> dict[int, str]:
+        """The version that holds each bucket."""
+        versions = self.store._versions(self.folder)
+        if not versions:
+            return {}
+        lines = self.store.spark.read.text(f"{self.folder}/_commits/{versions[-1]}").collect()
+        return {int(bucket): version for bucket, version in (line.value.split() for line in lines)}
+
+    def _load(self, places: dict[int, str]) -> DataFrame:
+        if not places:
+            return self.store.spark.createDataFrame([], self.schema)
+        return self.store.spark.read.schema(self.schema).format(self.store.fmt).load(
+            [f"{self.folder}/v={version}/_bucket={bucket}" for bucket, version in places.items()])
+
+    def read(self) -> DataFrame:
+        return self._load(self._places())
+
+    def merge(self, rows: DataFrame) -> list[int]:
+        """Merge ``rows`` into the table; returns the buckets that were written."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        rows = conform(rows, self.schema)
+        touched = sorted(r[0] for r in rows.select(bucket).distinct().collect())  # as many as buckets
+        if not touched:
+            return []
+        places = self._places()
+        before = self._load({b: v for b, v in places.items() if b in touched})
+        best = F.max_by(F.struct(*self.schema.names), self.order).alias("_best")
+        version = new_version()
+        (before.unionByName(rows).groupBy(*self.keys).agg(best).select("_best.*")
+         .withColumn("_bucket", bucket).repartition("_bucket")
+         .write.partitionBy("_bucket").format(self.store.fmt).save(f"{self.folder}/v={version}"))
+        places |= dict.fromkeys(touched, version)
+        (self.store.spark.createDataFrame([(f"{b} {v}",) for b, v in places.items()], "place string")
+         .coalesce(1).write.text(f"{self.folder}/_commits/{version}"))
+        return touched
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with exactly the columns of ``schema``, cast to their types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -193,6 +303,3 @@ def query_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) ->
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
 
-
-def with_batch_column(df: DataFrame, batch_id) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(str(batch_id)))
