@@ -16,6 +16,7 @@ from recflow.operators import encoding as E
 from recflow.operators import factorization as Fz
 from recflow.operators import similarity as Sim
 from recflow.operators.joins import hot_keys_from_counts, skew_join
+from recflow.operators.serving import clustered
 from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
@@ -67,7 +68,7 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     edges = Sim.similar_items(factors, threshold, top_k=top_k)
     store.write_run_table(run, "item_neighbors", Sim.stored_lists(_int_edges(edges)))
     store.write_run_table(run, "indexed_catalog",
-                          E.index_catalog(C.ingest_catalog(reviews, products), items))
+                          clustered(E.index_catalog(C.ingest_catalog(reviews, products), items)))
     store.commit_run(run)
     return run
 

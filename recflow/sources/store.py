@@ -122,9 +122,7 @@ class TableStore:
         lease, files = self._files(f"{self.root}/{name}/_readers/{version}/{uuid.uuid4().hex}")
         files.create(lease).close()
         try:
-            reader = self.spark.read.format(self.fmt).options(**self.options)
-            reader = reader if schema is None else reader.schema(schema)
-            yield reader.load(f"{self.root}/{name}/v={version}")
+            yield self.read_version(name, version, schema)
         finally:
             files.delete(lease, False)
 
@@ -135,7 +133,7 @@ class TableStore:
         the last overwrites, and so do those that :meth:`reading` holds.  Copies
         that others wrote are theirs to delete.
         """
-        replaced = self._versions(f"{self.root}/{name}")[:-1]
+        replaced = self.versions(name)[:-1] if self._is_files() else []
         removed = []
         for version in replaced[:len(replaced) - keep]:
             readers, files = self._files(f"{self.root}/{name}/_readers/{version}")
@@ -147,21 +145,25 @@ class TableStore:
                 removed.append(version)
         return removed
 
+    def versions(self, name: str) -> list[str]:
+        """The committed copies of ``name`` that are still there, oldest first."""
+        return self._versions(f"{self.root}/{name}")
+
+    def read_version(self, name: str, version: str, schema=None) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        return (reader if schema is None else reader.schema(schema)).load(f"{self.root}/{name}/v={version}")
+
     def current_version(self, name: str) -> str | None:
-        versions = self._versions(f"{self.root}/{name}")
+        versions = self.versions(name)
         return versions[-1] if versions else None
 
     def read(self, name: str, schema=None) -> DataFrame:
         """Read the newest committed copy of ``name`` (or its log)."""
-        reader = self.spark.read.format(self.fmt).options(**self.options)
-        if schema is not None:
-            reader = reader.schema(schema)
         if not self._is_files():
-            return reader.options(**self._external(name)).load()
+            reader = self.spark.read.format(self.fmt).options(**self._external(name))
+            return (reader if schema is None else reader.schema(schema)).load()
         version = self.current_version(name)
-        if version is not None:
-            return reader.load(f"{self.root}/{name}/v={version}")
-        return self.read_log(name, schema)
+        return self.read_log(name, schema) if version is None else self.read_version(name, version, schema)
 
     # -- append-only logs --------------------------------------------------
     def append(self, df: DataFrame, name: str, batch_id: int | str | None = None) -> None:

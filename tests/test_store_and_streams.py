@@ -5,6 +5,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from recflow.sources.schemas import LINE_SCHEMA, REQUEST_SCHEMA
 from recflow.sources.store import TableStore, export_json
@@ -154,6 +155,15 @@ def test_serving_uses_new_run_without_restart(spark, folder):
     J.upsert_latest(store, "live_recs", "live_recs_log", 1)  # a replayed batch
     assert {r.item_id: (r.n_times, r.time_ms) for r in store.read("live_recs").collect()} == latest
     assert latest == {"P2": (1, 1772409600000), "P3": (1, 1772409602000)}
+    # After a retrain, the batch is served again with other products.
+    log = store.read_log("live_recs_log").where("batch_id = 1").drop("batch_id")
+    store.append(spark.createDataFrame(log.withColumn("item_id", F.lit("P9")).collect(), log.schema),
+                 "live_recs_log", 1)
+    for _ in range(2):
+        J.upsert_latest(store, "live_recs", "live_recs_log", 1)
+        counts = {r.item_id: r["count"] for r in store.read_log("live_recs_log").groupBy("item_id").count().collect()}
+        assert {r.item_id: r.n_times for r in store.read("live_recs").collect()} == counts
+        assert "P9" in counts
 
 
 def test_item_request_counts_update_mode(spark, folder):
