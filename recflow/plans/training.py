@@ -8,7 +8,7 @@ mixes tables from two runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.operators import catalog as C
@@ -38,6 +38,13 @@ def fit_model(reviews: DataFrame, seed: int = Fz.SEED):
     return users, items, indexed, model
 
 
+def tuned_settings(store: TableStore) -> dict[str, float]:
+    """The rank and regularisation stored for training; nothing where none were."""
+    if store.current_version("model_settings") is None:
+        return {}
+    return store.read("model_settings").select("rank", "reg").first().asDict()
+
+
 def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
                  threshold: float = THRESHOLD, top_k: int | None = None,
                  seed: int = Fz.SEED) -> str:
@@ -47,7 +54,8 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     ``indexed_ratings``, ``indexed_catalog``, ``item_neighbors`` (one list per
     item, best first, uncapped unless ``top_k`` is given) and ``run_summary``
     (how many review rows lacked a reviewer, product or rating and were left
-    out of training, and the settings that the factors depend on).
+    out of training, and the settings that the factors depend on).  Rank and
+    regularisation are those that :func:`tune_settings` left in the store, if any.
     """
     bad = E.invalid_training_rows(reviews).count()
     run = store.begin_run()
@@ -63,7 +71,8 @@ def training_job(reviews: DataFrame, products: DataFrame, store: TableStore,
     store.write_run_table(run, "indexed_ratings",
                           E.index_ratings(C.project_ratings(reviews), users, items))
     indexed = store.read_run("indexed_ratings", run)
-    model = Fz.train_als(E.rating_triples(indexed).where(~F.isnan("rating")), seed=seed, blocks=blocks)
+    model = Fz.train_als(E.rating_triples(indexed).where(~F.isnan("rating")), seed=seed, blocks=blocks,
+                         **tuned_settings(store))
     factors = Fz.item_factors(model).withColumnRenamed("factors", "features")
     edges = Sim.similar_items(factors, threshold, top_k=top_k)
     store.write_run_table(run, "item_neighbors", Sim.stored_lists(_int_edges(edges)))
@@ -140,18 +149,33 @@ def user_recommendations_with_titles(spark: SparkSession, tables: str,
             .select("user_id", "rank", "item_id", "title", "prediction"))
 
 
+def _holdout_triples(reviews: DataFrame) -> tuple[DataFrame, Column]:
+    """Training rows, and which of them to test: ``(user_idx + 3 * item_idx) mod 5 = 0``."""
+    indexed = E.index_ratings(C.project_ratings(reviews), E.user_dictionary(reviews), E.item_dictionary(reviews))
+    return (E.rating_triples(indexed).where(~F.isnan("rating")),
+            ((F.col("user_idx") + 3 * F.col("item_idx")) % 5) == 0)
+
+
 def als_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
-    """Hold-out error of the factorisation against a constant predictor.
+    """Hold-out error of the factorisation against a constant predictor."""
+    return Fz.holdout_rmse(*_holdout_triples(TableFolder(spark, tables).reviews()))
 
-    Test rows are those with ``(user_idx + 3 * item_idx) mod 5 = 0``.
-    """
-    reviews = TableFolder(spark, tables).reviews()
-    users = E.user_dictionary(reviews)
-    items = E.item_dictionary(reviews)
-    triples = E.rating_triples(E.index_ratings(C.project_ratings(reviews), users, items))
-    triples = triples.where(~F.isnan("rating"))
-    is_test = ((F.col("user_idx") + 3 * F.col("item_idx")) % 5) == 0
-    return Fz.holdout_rmse(triples, is_test)
+
+SETTINGS = [(rank, reg) for rank in (10, 50) for reg in (0.01, 0.1, 1.0)]
+
+
+def tune_settings(reviews: DataFrame, store: TableStore, settings: list[tuple[int, float]] | None = None) -> DataFrame:
+    """Compare settings by their hold-out error and store the best as ``model_settings``."""
+    compared = Fz.compare_settings(*_holdout_triples(reviews), settings or SETTINGS)
+    best = compared.where("best")
+    if not best.isEmpty():
+        store.overwrite(best, "model_settings")
+    return compared
+
+
+def tune_factorisation(spark: SparkSession, tables: str) -> DataFrame:
+    """The hold-out error of every default setting; the best one is stored for later training."""
+    return tune_settings(TableFolder(spark, tables).reviews(), TableStore(spark, scratch_path(spark, "tuning")))
 
 
 def als_time_holdout_rmse(spark: SparkSession, tables: str, share: float = 0.9) -> DataFrame:

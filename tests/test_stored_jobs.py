@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from recflow.operators.co_reviews import co_reviewed
 from recflow.operators.factorization import top_k_by_dot
-from recflow.plans import stored
+from recflow.operators.serving import ranked_neighbors
+from recflow.plans import stored, training
 from recflow.sources.store import TableStore
 
 
@@ -110,3 +111,29 @@ def test_rebuilding_a_store_twice_gives_the_same(spark, folder, data_root):
     assert all(r[4] >= 1 and r[5] < len(first) for r in first)
     stored.rebuild_store(*(store.spark.read.parquet(f"{tables}/{n}.parquet") for n in ("product_reviews", "product_meta")), store)
     assert all(len(store._versions(f"{folder}/{name}")) == 2 for name in stored.STORED_TABLES)
+
+
+def test_the_best_settings_are_stored_for_training(spark, folder):
+    rng = random.Random(8)
+    rows = [("s", f"u{u}", f"i{i}", float(1 + (u + i) % 5), 1) for u in range(30) for i in rng.sample(range(20), 8)]
+    reviews, store = spark.createDataFrame(rows, REVIEW), TableStore(spark, folder)
+    assert training.tuned_settings(store) == {}
+    compared = training.tune_settings(reviews, store, [(4, 0.1), (2, 5.0), (4, 0.1), (2, 0.1)]).collect()
+    assert [(r["rank"], r.reg) for r in compared] == [(2, 0.1), (2, 5.0), (4, 0.1)]
+    best = min(compared, key=lambda r: r.rmse)
+    assert [r for r in compared if r.best] == [best]
+    assert training.tuned_settings(store) == {"rank": best["rank"], "reg": best.reg}
+    plain = training.Fz.holdout_rmse(*training._holdout_triples(reviews), rank=best["rank"], reg=best.reg).first()
+    assert np.isclose(plain.rmse, best.rmse, rtol=1e-4) and plain.n_test == best.n_test
+    none = training.tune_settings(reviews.where("reviewerID = 'u0' and false"), store, [(2, 0.1)]).first()
+    assert (none.n_test, none.rmse, none.best) == (0, None, False)
+
+
+def test_requests_get_whole_lists_in_rank_order(spark):
+    lists = spark.createDataFrame([(1, [(5, 0.9), (3, 0.8), (4, 0.8)]), (2, [])],
+                                  "item_idx int, recs array<struct<rec_idx:int,score:double>>")
+    asked = spark.createDataFrame([(0, n, item) for n, item in enumerate([1, 2, 9, 1])],
+                                  "partition int, offset long, item_idx int")
+    got = sorted(tuple(r) for r in ranked_neighbors(asked, lists).collect())
+    assert got == [(0, n, 1, rank, rec, score) for n in (0, 3) for rank, (rec, score) in
+                   enumerate([(5, 0.9), (3, 0.8), (4, 0.8)], 1)]
