@@ -145,7 +145,8 @@ def meeting_groups(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
     exactly one group.  There are as many groups as keep all cores at work,
     unless they would be very small; for that the larger table is split, as the
     other one is copied to every part.  Rows of ``left`` may name ids of ``right``
-    to ``skip``; each group gets those that it holds.
+    to ``skip``; each group gets those that it holds.  Further columns of ``left``
+    come along, null in rows of ``right``.
     """
     n_left, n_right = left.count(), right.count()
     cores = left.sparkSession.sparkContext.defaultParallelism
@@ -163,11 +164,12 @@ def meeting_groups(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
         mine, others = (lefts, rights) if asks else (rights, lefts)
         own, spread = block(F.col("id"), mine), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         skip = F.col("skip") if "skip" in rows.columns else none
-        rows = rows.select("id", "vector", F.lit(asks).alias("asks"), F.size("vector").alias("dim"),
+        more = [c for c in rows.columns if c not in ("id", "vector", "skip")] if asks else []
+        rows = rows.select("id", "vector", *more, F.lit(asks).alias("asks"), F.size("vector").alias("dim"),
                            skip.alias("skip"), (own if asks else spread).alias("lo"), (spread if asks else own).alias("hi"))
         return rows.withColumn("skip", F.filter("skip", lambda i: block(i, rights) == F.col("hi"))) if asks else rows
 
-    return dealt(left, True).unionByName(dealt(right, False))
+    return dealt(left, True).unionByName(dealt(right, False), allowMissingColumns=True)
 
 
 def _asked_kernel(threshold: float, tile: int):

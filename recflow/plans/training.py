@@ -161,6 +161,56 @@ def als_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     return Fz.holdout_rmse(*_holdout_triples(TableFolder(spark, tables).reviews()))
 
 
+def latest_products(ratings: DataFrame) -> DataFrame:
+    """The product that each reviewer of two or more turned to last: ``user_id``, ``item_id``.
+
+    ``ratings`` has ``user_id``, ``item_id`` and ``time``, null for the earliest.
+    A product counts by its latest rating; ties go to the smallest ``item_id``.
+    """
+    age = F.coalesce(-F.max("time"), F.lit((1 << 63) - 1))
+    pairs = ratings.groupBy("user_id", "item_id").agg(age.alias("age"))
+    return (pairs.groupBy("user_id").agg(F.min(F.struct("age", "item_id")).alias("last"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("user_id", "last.item_id"))
+
+
+def evaluate_user_recommendations(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """How often the k recommended products include the one a reviewer turned to next.
+
+    That product is held out of training.  ``baseline_hit_rate`` recommends the
+    most reviewed products that a reviewer does not know yet.
+    """
+    ratings = TableFolder(spark, tables).reviews().select(
+        F.col("reviewerID").alias("user_id"), F.col("asin").alias("item_id"), F.col("overall").alias("rating"),
+        F.col("unixReviewTime").alias("time")).where(
+        "user_id is not null and item_id is not null and rating is not null and not isnan(rating)")
+    store = TableStore(spark, scratch_path(spark, "evaluation"))
+    store.overwrite(latest_products(ratings), "held_out")
+    held = store.read("held_out")
+    known = ratings.join(held, ["user_id", "item_id"], "left_anti")
+    users, items = (E.id_dictionary(known, f"{kind}_id", f"{kind}_id", f"{kind}_idx") for kind in ("user", "item"))
+    store.overwrite(E.index_ratings(known.drop("time"), users, items), "known_ratings")
+    indexed = store.read("known_ratings")
+    counts = held.agg(F.count(F.lit(1)).alias("n_users")).crossJoin(  # one row each
+        indexed.agg(F.count(F.lit(1)).alias("n_train")))
+    if indexed.isEmpty():
+        return counts.select("n_users", "n_train", *[F.lit(None).cast("double").alias(c)
+                                                     for c in ("hit_rate", "baseline_hit_rate")])
+    model = Fz.train_als(E.rating_triples(indexed))
+    asked = (held.join(users.select("user_id", "user_idx"), "user_id")
+             .join(items.select("item_id", F.col("item_idx").alias("target_idx")), "item_id")
+             .join(indexed.groupBy("user_idx").agg(F.collect_set("item_idx").alias("skip")), "user_idx")
+             .join(Fz.user_factors(model), "user_idx").select("user_idx", "target_idx", "skip", "factors"))
+    store.overwrite(asked, "asked")
+    asked = store.read("asked")
+    # Indices follow the number of ratings, so an item's index counts the more popular ones.
+    popular = F.col("target_idx") - F.size(F.filter("skip", lambda i: i < F.col("target_idx")))
+    hits = asked.join(Fz.items_ahead(asked, Fz.item_factors(model)), "user_idx").agg(
+        F.count_if(F.col("better") < k).alias("hits"), F.count_if(popular < k).alias("baseline"))
+    share = {"hit_rate": F.col("hits"), "baseline_hit_rate": F.col("baseline")}
+    return counts.crossJoin(hits).select("n_users", "n_train", *[
+        F.when(F.col("n_users") > 0, c / F.col("n_users")).alias(name) for name, c in share.items()])
+
+
 SETTINGS = [(rank, reg) for rank in (10, 50) for reg in (0.01, 0.1, 1.0)]
 
 

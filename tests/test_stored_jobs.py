@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recflow.operators.co_reviews import co_reviewed
-from recflow.operators.factorization import top_k_by_dot
+from recflow.operators.factorization import items_ahead, top_k_by_dot
 from recflow.operators.serving import ranked_neighbors
 from recflow.plans import stored, training
 from recflow.sources.store import TableStore
@@ -137,3 +137,32 @@ def test_requests_get_whole_lists_in_rank_order(spark):
     got = sorted(tuple(r) for r in ranked_neighbors(asked, lists).collect())
     assert got == [(0, n, 1, rank, rec, score) for n in (0, 3) for rank, (rec, score) in
                    enumerate([(5, 0.9), (3, 0.8), (4, 0.8)], 1)]
+
+
+def test_items_ahead_match_ranking_all(spark):
+    rng = np.random.default_rng(9)
+    users, items = rng.integers(-3, 4, (90, 3)).astype(float), rng.integers(-3, 4, (70, 3)).astype(float)
+    target = rng.integers(0, 70, 90).tolist()
+    skip = [sorted(set(rng.permutation(70)[:rng.choice([0, 5, 60])].tolist()) - {t}) for t in target]
+    got = items_ahead(
+        spark.createDataFrame([(n, u.tolist(), t, s) for n, (u, t, s) in enumerate(zip(users, target, skip))],
+                              "user_idx int, factors array<double>, target_idx int, skip array<int>"),
+        spark.createDataFrame([(n, i.tolist()) for n, i in enumerate(items)], "item_idx int, factors array<double>"),
+        block_size=30, tile=16).collect()
+    for row in got:
+        u = row.user_idx
+        ranked = sorted(set(range(70)) - set(skip[u]), key=lambda i: (-(users[u] @ items[i]), i))
+        assert row.better == ranked.index(target[u])
+    assert len(got) == len(users)
+
+
+def test_latest_products(spark):
+    rows = [("a", "x", 5), ("a", "y", 7), ("a", "x", 9), ("b", "x", 1), ("b", "x", 2), ("c", "z", 3), ("c", "w", 3),
+            ("d", "q", None), ("d", "r", -4), ("e", "q", None), ("e", "p", None)]
+    got = training.latest_products(spark.createDataFrame(rows, "user_id string, item_id string, time long"))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", "x"), ("c", "w"), ("d", "r"), ("e", "p")]
+
+
+def test_evaluation_counts_and_bounds(spark, data_root):
+    row = training.evaluate_user_recommendations(spark, os.path.join(data_root, "sf0.001")).first()
+    assert row.n_users > 0 and row.n_train > 0 and 0 <= row.hit_rate <= 1 and 0 < row.baseline_hit_rate <= 1
