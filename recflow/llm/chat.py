@@ -34,7 +34,11 @@ SCHEMA = ("conv_id long, turn long, role string, repaired_role string, action st
 
 @dataclass(frozen=True)
 class RepairCosts:
-    """What each change costs; a turn with an unknown role is relabelled at no cost."""
+    """What each change costs; a turn with an unknown role is relabelled at no cost.
+
+    Instructions and answers never change places, whatever the costs: a model must not
+    learn to say its own instructions, and another repair always exists.
+    """
 
     merge: int = 2
     relabel: int = 3
@@ -55,11 +59,18 @@ def _moves(costs: RepairCosts) -> dict[tuple[int, int], tuple[int, str, int | No
     return moves
 
 
+def _relabelled(role: str | None, new: str, relabel: int) -> float:
+    """Cost of giving a turn of ``role`` the role ``new``."""
+    if role not in ROLES or role == new:
+        return 0
+    return relabel if "user" in (role, new) else np.inf
+
+
 def _step(best: np.ndarray, role: str | None, moves: dict, relabel: int):
     """Best cost of each state after one more turn, and the state before."""
     after, before = np.full(STATES, np.inf), np.full(STATES, -1)
     for (state, new), (cost, _, _) in moves.items():
-        total = best[state] + cost + (relabel if role in ROLES and role != ROLES[new] else 0)
+        total = best[state] + cost + _relabelled(role, ROLES[new], relabel)
         if total < after[new]:
             after[new], before[new] = total, state
     return after, before

@@ -3,13 +3,16 @@
 Tags are matched to a stack of open elements, closing those whose end tag HTML
 lets authors leave out.  Hidden elements are skipped, everything else is kept:
 blocks start new lines, headings and paragraphs stand apart, list items carry
-their marks, and table cells line up in columns.
+their marks, and table cells line up in columns.  Padding never makes a text more
+than a few times longer than its page, and the time grows with the page alone.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -37,7 +40,19 @@ ENDS = {
 }
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
-MOST_COLUMNS_SPANNED = 1000  # as in the HTML standard
+TABLE_PARTS = ("tr", "tbody", "thead", "tfoot")
+MOST_COLUMNS_SPANNED, MOST_ROWS_SPANNED = 1000, 65534  # as in the HTML standard
+MOST_COLUMNS = 100  # cells further right follow the one before
+WIDEST_COLUMN = 60  # longer cells run over into the next column
+MOST_PADDING = 4  # times a table's own text; beyond it cells just follow one another
+DEEPEST_INDENT = 20  # levels of lists
+DEEPEST_TABLE = 20  # cells of tables further inside others are plain text
+
+
+def _span(given: dict[str, str | None], name: str, most: int) -> int:
+    """A cell's ``colspan`` or ``rowspan``; one if it is missing or no number."""
+    text = given.get(name) or ""
+    return min(int(text), most) if re.fullmatch("[0-9]{1,9}", text) else 1
 
 
 class _Flow:
@@ -51,7 +66,7 @@ class _Flow:
 
     def write(self, text: str, indent: str, keep: bool = False) -> None:
         if not keep:
-            space = text[:1].isspace()
+            space = _SPACE.match(text) is not None
             body = _SPACE.sub(" ", text).strip(" ")
             self.space |= space
             if not body:
@@ -77,22 +92,52 @@ class _Flow:
 
 class _Table:
     def __init__(self):
-        self.rows: list[list[str]] = []
+        self.rows: list[list[tuple[int, str]]] = []  # column and text of each cell
+        self.next = 0  # the first column right of the row's last cell
+        self.covered = [-1] * MOST_COLUMNS  # the last row that a cell above reaches, by column
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self.next = 0
 
-    def add(self, text: str, span: int) -> None:
+    def end_group(self) -> None:
+        """No cell reaches out of its group of rows."""
+        self.covered = [-1] * MOST_COLUMNS
+
+    def add(self, text: str, across: int, down: int) -> None:
         if not self.rows:
-            self.rows.append([])
-        self.rows[-1] += [_SPACE.sub(" ", text).strip(), *[""] * (span - 1)]
+            self.start_row()
+        row = len(self.rows) - 1
+        while self.next < MOST_COLUMNS and self.covered[self.next] >= row:
+            self.next += 1
+        if text := _SPACE.sub(" ", text).strip(" "):
+            self.rows[-1].append((self.next, text))
+        last = row + (down or MOST_ROWS_SPANNED) - 1
+        for column in range(self.next, min(self.next + across, MOST_COLUMNS)):
+            self.covered[column] = max(self.covered[column], last)
+        self.next += across
 
     def lines(self) -> list[str]:
-        widths: list[int] = []
+        widths = [0] * MOST_COLUMNS
         for row in self.rows:
-            widths += [0] * (len(row) - len(widths))
-            for n, cell in enumerate(row):
-                widths[n] = max(widths[n], len(cell))
-        lines = ("  ".join(cell.ljust(widths[n]) for n, cell in enumerate(row)).rstrip()
-                 for row in self.rows)
-        return [line for line in lines if line]
+            for column, cell in row:
+                if column < MOST_COLUMNS and len(cell) <= WIDEST_COLUMN:
+                    widths[column] = max(widths[column], len(cell))
+        starts = [0]
+        for width in widths:
+            starts.append(starts[-1] + (width and width + 2))
+        text = sum(len(cell) + 2 for row in self.rows for _, cell in row)
+        aligned = sum(starts[min(row[-1][0], MOST_COLUMNS)] for row in self.rows if row) <= MOST_PADDING * text
+        lines = []
+        for row in filter(None, self.rows):
+            parts, length = [], 0
+            for column, cell in row:
+                start = starts[min(column, MOST_COLUMNS)] if aligned else 0
+                gap = max(start - length, 2 if parts else 0)
+                parts.append(" " * gap + cell)
+                length += gap + len(cell)
+            lines.append("".join(parts))
+        return lines
 
 
 class PageRenderer(HTMLParser):
@@ -101,24 +146,30 @@ class PageRenderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements
         self.concealed = 0  # how many open elements hide their content
         self.hides: list[bool] = []
         self.flows = [_Flow()]  # the page's, then one for every open table cell
         self.tables: list[_Table] = []
-        self.spans: list[int] = []
+        self.spans: list[tuple[int, int]] = []
         self.lists: list[int | None] = []  # the next number, or none for bullets
 
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of ``tags``, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def _flat(self, tag: str) -> bool:
+        """Whether ``tag`` belongs to a table too deep inside others to be laid out."""
+        return tag in ("table", "tr", "td", "th") and len(self.places["table"]) > DEEPEST_TABLE
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if "head" in self.open and tag not in IN_HEAD:
-            self._close_to(self.open.index("head"))
+        if tag not in IN_HEAD and self.places["head"]:
+            self._close_to(self.places["head"][0])
         if tag in ENDS:
             ended, borders = ENDS[tag]
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at] in ended:
-                    self._close_to(at)
-                    if tag not in ("tr", "tbody", "thead", "tfoot"):
-                        break
-                elif self.open[at] in borders:
+            while (at := self._last(ended)) > self._last(borders):
+                self._close_to(at)
+                if tag not in TABLE_PARTS:
                     break
         flow = self.flows[-1]
         if tag == "br" and not self.concealed:
@@ -131,12 +182,15 @@ class PageRenderer(HTMLParser):
         given = dict(attrs)
         hides = (tag in HIDDEN or "hidden" in given
                  or bool(_CONCEALED.search(given.get("style") or "")))
+        self.places[tag].append(len(self.open))
         self.open.append(tag)
         self.hides.append(hides)
         self.concealed += hides
         if self.concealed:
             return
-        if tag in ("ul", "ol", "menu"):
+        if self._flat(tag):
+            flow.space = True
+        elif tag in ("ul", "ol", "menu"):
             self.lists.append(1 if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
@@ -146,34 +200,36 @@ class PageRenderer(HTMLParser):
         elif tag == "table":
             self.tables.append(_Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].rows.append([])
+            self.tables[-1].start_row()
         elif tag in ("td", "th") and self.tables:
-            span = given.get("colspan") or ""
-            self.spans.append(min(max(int(span), 1), MOST_COLUMNS_SPANNED)
-                              if re.fullmatch("[0-9]{1,9}", span) else 1)
+            self.spans.append((max(_span(given, "colspan", MOST_COLUMNS_SPANNED), 1),
+                               _span(given, "rowspan", MOST_ROWS_SPANNED)))
             self.flows.append(_Flow())
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at] == tag:
-                self._close_to(at)
-                return
-            if self.open[at] in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead",
-                                                                      "tfoot", "body", "html"):
-                return  # an end tag does not reach out of its table cell
+        at = self._last([tag])
+        # An end tag does not reach out of its table cell.
+        if at >= 0 and (tag in (*TABLE_PARTS, "table", "body", "html") or at >= self._last(("td", "th", "table"))):
+            self._close_to(at)
 
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
             tag, hid = self.open.pop(), self.hides.pop()
+            flat = self._flat(tag)
+            self.places[tag].pop()
             if self.concealed:
                 self.concealed -= hid
                 continue
-            if tag in ("ul", "ol", "menu"):
+            if flat:
+                self.flows[-1].space = True
+            elif tag in ("ul", "ol", "menu"):
                 self.lists.pop()
             elif tag == "li":
                 self.flows[-1].mark = ""
             elif tag in ("td", "th") and len(self.flows) > 1:
-                self.tables[-1].add(self.flows.pop().text(), self.spans.pop())
+                self.tables[-1].add(self.flows.pop().text(), *self.spans.pop())
+            elif tag in ("tbody", "thead", "tfoot") and self.tables:
+                self.tables[-1].end_group()
             elif tag == "table":
                 for line in self.tables.pop().lines():
                     self.flows[-1].write(line, self._indent(), keep=True)
@@ -182,11 +238,11 @@ class PageRenderer(HTMLParser):
                 self.flows[-1].line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
     def _indent(self) -> str:
-        return "  " * len(self.lists)
+        return "  " * min(len(self.lists), DEEPEST_INDENT)
 
     def handle_data(self, data: str) -> None:
         if not self.concealed:
-            self.flows[-1].write(data, self._indent(), keep="pre" in self.open)
+            self.flows[-1].write(data, self._indent(), keep=bool(self.places["pre"]))
 
     def result(self) -> str:
         self.close()

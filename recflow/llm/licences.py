@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of licence texts and notices, by identifier.
+# Sentences of licence texts and notices, by identifier; "…" stands for any name.
 SENTENCES = {
     "mit-release": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
@@ -36,7 +36,7 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this "
                   "list of conditions and the following disclaimer in the documentation and/or "
                   "other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may "
+    "bsd-endorse": "Neither the name of … nor the names of its contributors may "
                    "be used to endorse or promote products derived from this software without "
                    "specific prior written permission.",
     "cc-by": "Licensed under CC BY 4.0.",
@@ -114,7 +114,25 @@ _SINGLE = {
     "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
     "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
 }
+# Names that notices such as "released under the MIT License" give to licences.
+_NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "ISC": ["ISC License"],
+}
+for _id, _titles in _NAMES.items():
+    _SINGLE[_id] = [*_SINGLE.get(_id, []), *(f"{_verb} under the {_terms}{_title}." for _title in _titles
+                                             for _verb in ("Licensed", "Released", "Distributed", "Available")
+                                             for _terms in ("", "terms of the "))]
+# Identifiers of older SPDX lists beside today's.
+_OLDER = {f"{_family}-{_version}-only": f"{_family}-{_version}" for _family, _version, _, _ in _GNU}
+
 for _id in dict.fromkeys([licence for licence, _ in RULES] + list(_SINGLE)):
+    if _id in _OLDER:
+        _SINGLE[_id] = [*_SINGLE.get(_id, []), f"SPDX-License-Identifier: {_OLDER[_id]}"]
     for _n, _sentence in enumerate([f"SPDX-License-Identifier: {_id}", *_SINGLE.get(_id, [])]):
         SENTENCES[f"{_id.lower()}-{_n or 'spdx'}"] = _sentence
         RULES.append((_id, [f"{_id.lower()}-{_n or 'spdx'}"]))
@@ -122,37 +140,62 @@ for _id in dict.fromkeys([licence for licence, _ in RULES] + list(_SINGLE)):
 _BLANK = r"\n[\s#/*;%<!>=-]*(?=\n)"  # a line without text, whatever marks it as a comment
 _STOP = r"(?<!\bv)[.!?]+(?=\s|$)"
 _BREAK, _PAUSE = "␞", "␤"  # no sentence runs over a break; at a pause one may start, end or go on
+_GAP = f"[ {_PAUSE}]+"
+_NAME = f"(?:[a-z0-9]+{_GAP}){{1,20}}?"
+_SUBJECT = f"(?:[a-z0-9]+{_GAP}){{1,6}}?(?:is|are){_GAP}"  # as in "this project is", before a notice
+
+_SPDX = "spdx-license-identifier:"
+# In an expression every licence gets its own line, and exceptions go.
+_OPERATOR = rf"(?:[ \t)]+(?:or|and)[ \t(]+|/)(?<={_SPDX}[^\n]{{1,400}})"
+_EXCEPTION = r"[ \t]+with[ \t]+[a-z0-9.-]+-exception[a-z0-9.-]*"
 
 
 def _plain(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(r"[^a-z0-9…]+", " ", sentence.lower()).strip()
+
+
+def _pattern(sentence: str) -> str:
+    """Regular expression of a plain sentence in a normalised text."""
+    return sentence.replace(" … ", f" {_NAME}").replace(" ", _GAP)
 
 
 def _normalised(text: Column) -> Column:
     """``text`` in lower case with only its words, breaks and pauses."""
-    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _BLANK, _BREAK), _STOP, _BREAK)
-    return F.regexp_replace(F.regexp_replace(marked, r"[\n;:]", _PAUSE), f"[^a-z0-9{_BREAK}{_PAUSE}]+", " ")
+    low = F.lower(text)
+    terms = F.regexp_replace(F.regexp_replace(low, r"(gpl-[0-9.]+)\+", "$1-or-later"), _EXCEPTION, "")
+    low = F.when(low.contains(_SPDX), F.regexp_replace(terms, _OPERATOR, f"\n{_SPDX} ")).otherwise(low)
+    marked = F.regexp_replace(F.regexp_replace(low, _BLANK, _BREAK), _STOP, _BREAK)
+    return F.regexp_replace(F.regexp_replace(marked, r"[\n;:,]|\s[–—-]+\s", _PAUSE), f"[^a-z0-9{_BREAK}{_PAUSE}]+", " ")
 
 
 def recognised(text: Column, sentences: dict[str, str] = SENTENCES,
                rules: list[tuple[str, list[str]]] = RULES) -> Column:
     """A struct of ``sentences`` (identifiers in text order) and ``licences``.
 
-    A sentence starts after another one, at the start of a line or after a colon
-    or semicolon, and may run over several lines, but not over a blank one.
+    A sentence starts after another one, at the start of a line or after a colon,
+    semicolon, comma or dash, and may run over several lines, but not over a blank one.
+    A list number or a subject ("this project is") may come before it.
     ``licences`` lists
     each licence once, by rule order.  Sentences that a rule has used do not
     count for later rules; unknown sentences between them are passed over.
     Null and empty texts give empty lists.
     """
-    known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (_plain(s), name)])
+    names = {_plain(s): name for name, s in reversed(sentences.items())}  # of equal sentences the first counts
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
 
     # Longer sentences first: some begin with a shorter one.
-    wanted = "|".join(s.replace(" ", f"[ {_PAUSE}]+")
-                      for s in sorted(map(_plain, sentences.values()), key=len, reverse=True))
+    wanted = "|".join(map(_pattern, sorted(names, key=len, reverse=True)))
     edge = f"[{_BREAK}{_PAUSE}]"
-    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?:^|{edge}) *({wanted})(?= *(?:{edge}|$))"), 1)
-    found = F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(s, f"[ {_PAUSE}]+", " ")))
+    start = f"(?:^|{edge}) *(?:[0-9a-z] )??(?:{_SUBJECT})??"
+    found = F.regexp_extract_all(_normalised(text), F.lit(f"{start}({wanted})(?= *(?:{edge}|$))"), 1)
+
+    def identifier(sentence: Column) -> Column:
+        sentence = F.regexp_replace(sentence, _GAP, " ")
+        for open_one in (s for s in names if "…" in s):
+            sentence = F.regexp_replace(sentence, f"^{open_one.replace('…', '.+')}$", open_one)
+        return F.try_element_at(known, sentence)
+
+    found = F.transform(found, identifier)
 
     # A known sentence holds one of its own longest words: without any, nothing can match.
     anchors = sorted({max(_plain(s).split(), key=len) for s in sentences.values()})

@@ -221,7 +221,8 @@ def test_chat_repair_is_cheapest(spark):
     moves = _moves(costs)
 
     def price(given, after, new):
-        return moves[after, new][0] + costs.relabel * (given in ROLES and given != ROLES[new])
+        swapped = {given, ROLES[new]} == {"system", "assistant"}
+        return moves[after, new][0] + (np.inf if swapped else costs.relabel * (given in ROLES and given != ROLES[new]))
 
     by_conversation = collections.defaultdict(list)
     for row in format_chats(rows.repartition(9)).collect():
@@ -236,3 +237,46 @@ def test_chat_repair_is_cheapest(spark):
             best = np.array([min([best[a] + price(row.role, a, new) for a in range(START + 1)
                                   if (a, new) in moves], default=np.inf) for new in range(START + 1)])
         assert got == best.min()
+
+
+def _every_repair(given, costs):
+    """Cost of the cheapest legal chat, found by trying all roles, merges and insertions."""
+    best = np.inf
+    changes = [(role, added) for role in "sua" for added in ("merge", "", "s", "u", "a")]
+    for repair in itertools.product(changes, repeat=len(given)):
+        chat, cost = "", 0
+        for role, (new, added) in zip(given, repair):
+            cost += costs.relabel * (role in "sua" and role != new)
+            if {role, new} == {"s", "a"} or added == "merge" and chat[-1:] != new:
+                break
+            cost += {"merge": costs.merge, "": 0}.get(added, costs.insert)
+            chat += "" if added == "merge" else added + new
+        else:
+            if re.fullmatch("s?(ua)*u?", chat):
+                best = min(best, cost)
+    return best
+
+
+def test_short_chats_against_every_repair(spark):
+    chats = [chat for n in (1, 2, 3) for chat in itertools.product("sua?", repeat=n)]
+    names = {"s": "system", "u": "user", "a": "assistant", "?": "tool"}
+    rows = spark.createDataFrame([(c, t, names[role], f"{c}.{t}") for c, chat in enumerate(chats)
+                                  for t, role in enumerate(chat)], "conv_id long, turn long, role string, text string")
+    got = collections.defaultdict(list)
+    for row in sorted(format_chats(rows, closing="|", opening="{role}:").collect(), key=lambda r: (r.conv_id, r.turn)):
+        got[row.conv_id].append(row)
+    costs = RepairCosts()
+    for c, chat in enumerate(chats):
+        price, messages = 0, []
+        for row in got[c]:
+            assert {row.role, row.repaired_role} != {"system", "assistant"}
+            price += costs.relabel * (row.role != "tool" and row.role != row.repaired_role)
+            price += costs.merge * (row.action == "merge") + costs.insert * (row.inserted_role is not None)
+            if row.action == "merge":
+                messages[-1] += f"\n{c}.{row.turn}"
+            else:
+                messages += [f"{row.inserted_role}:"] * (row.inserted_role is not None)
+                messages.append(f"{row.repaired_role}:{c}.{row.turn}")
+        assert price == _every_repair(chat, costs), chat
+        assert "".join(r.rendered for r in got[c]) + "|" == "|".join(messages) + "|"
+        assert re.fullmatch("s?(ua)*u?", "".join(m[0] for m in messages))

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -119,6 +120,26 @@ def test_licence_in_a_source_header(spark):
     assert [r.licences for r in scan_licences(documents(spark, texts)).collect()] == [["Apache-2.0"]] * 2
 
 
+def test_licence_wordings(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:\n1. Redistributions of source code must retain the above copyright "
+           "notice, this list of conditions and the following disclaimer.\n2. Redistributions in binary form must "
+           "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.\n3. Neither the name of {} nor the "
+           "names of its\n   contributors may be used to endorse or promote products derived from this software "
+           "without specific prior written permission.\n")
+    texts = {bsd.format("the University"): ["BSD-3-Clause"], bsd.format("Foo, Bar & Sons Ltd"): ["BSD-3-Clause"],
+             "SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+             "// SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+             "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+             "/* SPDX-License-Identifier: (MIT AND ISC) OR Zlib */\nthis or that": ["ISC", "MIT", "Zlib"],
+             "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+             "Foo, released under the terms of the Apache License 2.0, is fast.": ["Apache-2.0"],
+             "Foo is not licensed under the MIT License.": [], "Foo or bar, MIT or Apache-2.0.": []}
+    found = {r.doc_id: sorted(r.licences) for r in scan_licences(documents(spark, list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_page_layout():
     page = ("<head><title>no</title></head><h1>Big</h1><p>One <b>two</b>three<br>four<p>five"
             "<ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><div hidden>gone<p>too</div>"
@@ -127,6 +148,42 @@ def test_page_layout():
                                "Name       Qty\napple pie  3\n\nend")
 
 
+def test_table_cells_line_up():
+    rng = random.Random(8)
+    for _ in range(200):
+        html, taken, columns, names = "<table>", set(), collections.defaultdict(set), []
+        for row in range(5):
+            html, column = html + "<tr>", 0
+            for _ in range(rng.randint(1, 4)):
+                across, down, name = rng.randint(1, 2), rng.randint(1, 3), f"c{len(names)}" + "x" * rng.randint(1, 5)
+                while (row, column) in taken:
+                    column += 1
+                taken |= {(row + r, column + c) for r in range(down) for c in range(across)}
+                html += f"<td colspan={across} rowspan={down}>{name}"
+                names.append((column, name))
+                column += across
+        lines = page_text(html).split("\n")
+        for column, name in names:
+            columns[column] |= {line.index(name + " ") for line in (part + " " for part in lines) if name + " " in line}
+        starts = [places for _, places in sorted(columns.items())]
+        assert all(len(places) == 1 for places in starts) and starts == sorted(starts, key=min), html
+
+
+def test_text_stays_in_proportion_to_its_page():
+    pages = ["<table><tr><td>" + "x y " * 9000 + "<td>b" + "<tr><td>a<td>b" * 1000, "<ul><li>x" * 5000,
+             "<table>" + ("<tr>" + "<td>" * 99 + "a") * 500 + "<tr>" + ("<td>" + "w" * 50) * 100,
+             "<table><tr><td colspan=1000 rowspan=0>x" * 3000, "<div>" * 50000 + "x", "<p>x" * 50000]
+    for page in pages:
+        start = time.process_time()
+        text = page_text(page)
+        assert len(text) <= 6 * len(page) and time.process_time() - start < 5
+        assert text.count("x") + text.count("a") >= page.count("x") + page.count(">a")
+
+
+def test_non_breaking_spaces_stay():
+    assert page_text("<b>a</b>&nbsp;b <i> c</i>") == "a\xa0b c"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "</td></table>", "<td>x", "<li>", "<p>" * 3000 + "deep", "a&nbsp;&lt;b"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
