@@ -190,7 +190,10 @@ def document_identifiers(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])),
                             ",")
 
-    counts = [F.size(F.filter(by_form, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
-              for n, kind in enumerate(KINDS)]
+    def count(number: int) -> Column:
+        # One parameter only: a filter passes the place in the array as a second one.
+        return F.size(F.filter(by_form, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(n).alias(f"n_{kind}") for n, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, digest(listed(by_form)).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

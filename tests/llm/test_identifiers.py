@@ -3,7 +3,7 @@
 import random
 import re
 
-from recflow.llm.identifiers import KINDS, identifiers
+from recflow.llm.identifiers import KINDS, document_identifiers, identifiers
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -63,5 +63,13 @@ def test_patterns_discover_unseen_identifiers(spark):
     assert {n: s for n, s in unseen.items() if s} == {12: [("phone", "(743) 555-9911")], 14: [("phone", "(743) 555-9911")]}
 
 
+def test_counts_tell_the_kinds_apart(spark, tmp_path):
+    texts = ["a@b.c and d@e.f and g@h.i", "1.2.3.4 or 5.6.7.8, call +1 (743) 555-3824", "4111 1111 1111 1111", None]
+    (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+     .write.parquet(str(tmp_path / "documents.parquet")))
+    rows = document_identifiers(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(3, 0, 0, 0), (0, 2, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0)]
+
+
 def test_empty_table(spark):
     assert identifiers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
