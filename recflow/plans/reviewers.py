@@ -11,7 +11,7 @@ from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
 from recflow.streaming import jobs as J
-from recflow.streaming.sources import read_message_stream
+from recflow.streaming.sources import read_message_stream, table_source
 
 
 def reviewer_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +44,7 @@ def request_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the request stream and return the visits that it is made of."""
     root = scratch_path(spark, "visits")
     store = TableStore(spark, root + "/store")
-    messages = read_message_stream(spark, tables, pattern="rec_requests.parquet")
+    messages = read_message_stream(spark, table_source(tables, "rec_requests"))
     J.start_visit_log(messages, store, root + "/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return J.read_sessions(store)
 
