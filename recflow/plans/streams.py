@@ -9,7 +9,7 @@ from recflow.session import scratch_path
 from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
 from recflow.streaming import jobs as J
-from recflow.streaming.sources import read_line_stream, read_message_stream
+from recflow.streaming.sources import read_line_stream, read_message_stream, table_source
 
 ONCE = {"availableNow": True}
 
@@ -72,7 +72,7 @@ def request_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Space-separated tokens of request values per 5-second window."""
     root = scratch_path(spark, "request-tokens")
     store = TableStore(spark, root + "/store")
-    messages = read_message_stream(spark, tables, pattern="rec_requests.parquet")
+    messages = read_message_stream(spark, table_source(tables, "rec_requests"))
     query = J.start_windowed_counts(messages, store, root + "/checkpoint", "timestamp",
                                     "5 seconds", "window_counts", " ", trigger=ONCE)
     query.awaitTermination()
