@@ -33,7 +33,7 @@ FROM (SELECT received_at, value,
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_line_stream(spark, tables, pattern="token_lines.parquet")
+    return read_line_stream(spark, table_source(tables, "token_lines"))
 
 
 def running_token_counts(spark: SparkSession, tables: str) -> DataFrame:
