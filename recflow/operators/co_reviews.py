@@ -1,44 +1,48 @@
 """Products that the same people review, counted without a model.
 
-Every two products of a reviewer are a pair.  A reviewer's products are cut into
-chunks, and every two chunks meet on their own, so someone with very many
-reviews is spread over many tasks.  Pairs are added up before they are shuffled.
+Every two products of a reviewer are a pair, and there are far more pairs than
+reviews.  So pairs never travel: products are dealt into blocks, each reviewer's
+products of two blocks meet as lists, and their pairs are made and counted where
+the lists arrive.  More pairs mean more blocks, so no task counts very many.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 512  # a reviewer's products that are handled together
+CHUNK = 1_000_000  # about as many pairs are counted together
 
 
 def co_reviewed(reviewed: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Every two items with a common user, in both directions.
 
-    ``reviewed`` has ``user_idx`` and ``item_idx``; repeats count once.  Returns
-    ``item_idx``, ``rec_idx``, ``n_common`` (users of both) and ``score``,
-    ``n_common`` divided by the root of the product of both items' users.
+    ``reviewed`` has ``user_idx`` and ``item_idx``, ids of any type; repeats count
+    once.  Returns ``item_idx``, ``rec_idx``, ``n_common`` (users of both) and
+    ``score``, ``n_common`` divided by the root of the product of both items' users.
     """
-    pairs = reviewed.select("user_idx", "item_idx").distinct()
-    sizes = pairs.groupBy("user_idx").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("chunks"))
-    own = F.pmod(F.xxhash64("item_idx"), F.col("chunks")).cast("int")
-    parts = (pairs.join(sizes, "user_idx").withColumn("own", own)
-             .groupBy("user_idx", "chunks", "own").agg(F.collect_list("item_idx").alias("items")))
-    met = (parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-           .groupBy("user_idx", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
-           .agg(F.max(F.when(F.col("own") <= F.col("other"), F.struct("own", "items"))).alias("left"),
-                F.max(F.struct("own", "items")).alias("right")))
-    both = (met.where("left.own = lo and right.own = hi")
-            .select("lo", "hi", F.explode("left.items").alias("a"), F.col("right.items").alias("others"))
-            .select("lo", "hi", "a", F.explode("others").alias("b")).where("lo <> hi or a < b")
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n_common")))
+    pairs = reviewed.select("user_idx", "item_idx").distinct().checkpoint()
+    size = F.count(F.lit(1)).cast("double")
+    total = pairs.groupBy("user_idx").agg((size * (size - 1) / 2).alias("n")).agg(F.sum("n")).first()[0] or 0
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(math.sqrt(2 * max(total / chunk, cores)))
     users = pairs.groupBy("item_idx").agg(F.count(F.lit(1)).alias("n_users"))
-    scored = (both.join(users.select(F.col("item_idx").alias("a"), F.col("n_users").alias("n_a")), "a")
-              .join(users.select(F.col("item_idx").alias("b"), F.col("n_users").alias("n_b")), "b")
-              .withColumn("score", F.col("n_common") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))))
-    directions = F.array(F.struct(F.col("a").alias("item_idx"), F.col("b").alias("rec_idx")),
-                         F.struct(F.col("b").alias("item_idx"), F.col("a").alias("rec_idx")))
-    return (scored.select(F.explode(directions).alias("pair"), "n_common", "score")
+    parts = (pairs.join(users, "item_idx")
+             .groupBy("user_idx", F.pmod(F.xxhash64("item_idx"), F.lit(blocks)).cast("int").alias("block"))
+             .agg(F.collect_list(F.struct("item_idx", "n_users")).alias("items"))
+             .groupBy("user_idx").agg(F.collect_list(F.struct("block", "items")).alias("parts")))
+    met = (parts.select("parts", F.explode("parts").alias("left")).select("left", F.explode("parts").alias("right"))
+           .where("left.block < right.block or left.block = right.block and size(left.items) > 1")
+           .select(F.col("left.block").alias("lo"), F.col("right.block").alias("hi"),
+                   F.col("left.items").alias("lefts"), F.col("right.items").alias("rights"))
+           .repartition(blocks * (blocks + 1) // 2, "lo", "hi"))
+    both = (met.select("lo", "hi", "rights", F.explode("lefts").alias("a"))
+            .select("lo", "hi", "a", F.explode("rights").alias("b")).where("lo < hi or a.item_idx < b.item_idx")
+            .groupBy("lo", "hi", "a", "b").agg(F.count(F.lit(1)).alias("n_common")))
+    score = F.col("n_common") / F.sqrt(F.col("a.n_users").cast("double") * F.col("b.n_users"))
+    directions = F.array(F.struct(F.col("a.item_idx").alias("item_idx"), F.col("b.item_idx").alias("rec_idx")),
+                         F.struct(F.col("b.item_idx").alias("item_idx"), F.col("a.item_idx").alias("rec_idx")))
+    return (both.select(F.explode(directions).alias("pair"), "n_common", score.alias("score"))
             .select("pair.*", "n_common", "score"))

@@ -166,3 +166,9 @@ def test_latest_products(spark):
 def test_evaluation_counts_and_bounds(spark, data_root):
     row = training.evaluate_user_recommendations(spark, os.path.join(data_root, "sf0.001")).first()
     assert row.n_users > 0 and row.n_train > 0 and 0 <= row.hit_rate <= 1 and 0 < row.baseline_hit_rate <= 1
+
+
+def test_co_review_pairs_are_counted_where_they_are_made(spark, capsys):
+    co_reviewed(spark.createDataFrame([(1, 1), (1, 2)], "user_idx int, item_idx int")).explain()
+    after_last_exchange = capsys.readouterr().out.split("Exchange")[0]
+    assert after_last_exchange.count("Generate explode") == 3 and "HashAggregate" in after_last_exchange
