@@ -29,6 +29,7 @@ from recflow.functions.columns import cosine, usable_vector
 
 BLOCK_SIZE = 32_768  # vectors that travel together
 TILE = 2048  # vectors a side of one score matrix
+SIGNED = 256  # vectors whose signatures are made together
 
 EDGE_SCHEMA = T.StructType([
     T.StructField("item_idx", T.LongType()),
@@ -245,7 +246,8 @@ def _signature_mapper(seed: int, bits: int, bands: int, with_features: bool = Tr
     weights = (1 << np.arange(bits, dtype=np.int64))
 
     def mapper(batches):
-        for pdf in batches:
+        # Every vector comes out once per band, so few are taken at a time.
+        for pdf in (batch[at:at + SIGNED] for batch in batches for at in range(0, len(batch), SIGNED)):
             for dim, part in pdf.groupby("dim"):
                 rng = np.random.default_rng([seed, int(dim)])
                 planes = rng.standard_normal((int(dim), bits * bands))

@@ -2,6 +2,7 @@
 operators checked against brute force and planted data."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -155,3 +156,10 @@ def test_same_seed_same_factors(planted):
     a = {r.item_idx: r.factors for r in Fz.item_factors(Fz.train_als(df, rank=4)).collect()}
     b = {r.item_idx: r.factors for r in Fz.item_factors(Fz.train_als(df, rank=4)).collect()}
     assert a == b
+
+
+def test_signatures_come_out_in_small_tables():
+    vectors = np.random.default_rng(3).standard_normal((1000, 8))
+    rows = pd.DataFrame({"item_idx": np.arange(1000), "features": list(vectors), "dim": 8})
+    sizes = [len(out) for out in Sim._signature_mapper(seed=1, bits=4, bands=10)(iter([rows]))]
+    assert sum(sizes) == 10_000 and max(sizes) <= 10 * Sim.SIGNED
