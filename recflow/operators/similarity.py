@@ -8,7 +8,7 @@ takes part in, so large blocks keep the shuffle small.  Each block pair is one
 group, which a NumPy kernel scores in tiles of ``tile`` vectors a side: a task
 holds two blocks of vectors and one tile of scores, whatever the data.
 
-With ``top_k`` each tile keeps only its k best partners per item (score
+With ``top_k`` each group keeps only its k best partners per item (score
 descending, partner id ascending), and a per-item ``row_number`` over those
 candidates gives the exact global top-k.
 """
@@ -72,6 +72,43 @@ def top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
     return src[keep], dst[keep], score[keep]
 
 
+class BestPartners:
+    """The ``k`` best partners of every source, from tiles of scores that come one after another.
+
+    Only scores that reach a source's k-th best so far are looked at again, which are
+    few after the first tiles.  ``floor`` is the least score that counts.
+    """
+
+    def __init__(self, sources: int, k: int, floor: float):
+        self.k, self.least = k, np.full(sources, floor)
+        self.kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.room = self.free = max(4 * k * sources, 1 << 16)
+
+    def add(self, sources: np.ndarray, partners: np.ndarray, scores: np.ndarray) -> None:
+        least = self.least[sources]
+        many = np.flatnonzero(np.count_nonzero(scores >= least[:, None], axis=1) > self.k)
+        if len(many):
+            # Nothing below the k-th best of one tile can stay; ties with it still can.
+            least[many] = np.partition(scores[many], -self.k, axis=1)[:, -self.k]
+            self.least[sources] = least
+        row, col = np.nonzero(scores >= least[:, None])
+        self.kept.append((sources[row], partners[col], scores[row, col]))
+        self.free -= len(row)
+        if self.free < 0:
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sources, partners and scores, best first (score descending, partner ascending)."""
+        if not self.kept:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        best = top_per_item(*map(np.concatenate, zip(*self.kept)), self.k)
+        source, count = np.unique(best[0], return_counts=True)
+        full = count == self.k
+        self.least[source[full]] = best[2][np.cumsum(count)[full] - 1]
+        self.kept, self.free = [best], self.room - len(best[0])
+        return best
+
+
 def tiles(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return [rows[at:at + size] for at in range(0, len(rows), size)]
 
@@ -94,20 +131,24 @@ def _block_kernel(threshold: float, top_k: int | None, tile: int):
         ids = pdf["item_idx"].to_numpy(dtype=np.int64)
         mats, norms = _matrix(pdf["features"])
         left, right = (tiles(np.flatnonzero(pdf["block"].to_numpy() == k), tile) for k in key[1:])
+        best = BestPartners(len(ids), top_k, np.nextafter(threshold, np.inf)) if top_k else None
         for i, rows in enumerate(left):
             for j, cols in enumerate(right):
                 if same and j < i:
                     continue
                 scores = _cosines(mats, norms, rows, cols)
-                mask = scores > threshold
                 if same and i == j:
-                    mask &= np.triu(np.ones_like(mask), k=1)
-                li, ri = np.nonzero(mask)
+                    scores[np.tril_indices(len(rows))] = -np.inf  # every pair once
+                if best:
+                    best.add(rows, ids[cols], scores)
+                    best.add(cols, ids[rows], scores.T)
+                    continue
+                li, ri = np.nonzero(scores > threshold)
                 a, b, s = ids[rows[li]], ids[cols[ri]], scores[li, ri]
-                src, dst, sc = np.append(a, b), np.append(b, a), np.append(s, s)
-                if top_k is not None:
-                    src, dst, sc = top_per_item(src, dst, sc, top_k)
-                yield pd.DataFrame({"item_idx": src, "rec_idx": dst, "score": sc})
+                yield pd.DataFrame({"item_idx": np.append(a, b), "rec_idx": np.append(b, a), "score": np.append(s, s)})
+        if best:
+            src, dst, score = best.result()
+            yield pd.DataFrame({"item_idx": ids[src], "rec_idx": dst, "score": score})
     return kernel
 
 

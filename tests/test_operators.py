@@ -163,3 +163,10 @@ def test_signatures_come_out_in_small_tables():
     rows = pd.DataFrame({"item_idx": np.arange(1000), "features": list(vectors), "dim": 8})
     sizes = [len(out) for out in Sim._signature_mapper(seed=1, bits=4, bands=10)(iter([rows]))]
     assert sum(sizes) == 10_000 and max(sizes) <= 10 * Sim.SIGNED
+
+
+def test_a_group_keeps_k_partners_of_an_item():
+    vectors = np.random.default_rng(4).integers(1, 4, (100, 3)).astype(float)  # many equal scores
+    rows = pd.DataFrame({"item_idx": np.arange(100), "features": list(vectors), "block": 0})
+    got = pd.concat(Sim._block_kernel(0.4, top_k=5, tile=16)((3, 0, 0), iter([rows])))
+    assert got.groupby("item_idx").size().eq(5).all() and len(got) == 500
