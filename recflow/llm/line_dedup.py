@@ -401,12 +401,13 @@ def _removed(rows: DataFrame, words: int = TOKEN_WORDS, percent: int = PERCENT)
             .agg(F.sort_array(F.collect_set("line")).alias("removed")))
 
 
-def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, rows: DataFrame | None = None, **options) -> DataFrame:
     """``documents`` with the lines that :func:`repeated_lines` finds taken out.
 
     The other lines stay as they are.  A document that loses all its words goes.
+    ``rows`` is :func:`numbered_files` of ``documents`` if files hold them; others are copied to number them.
     """
-    rows = numbered(documents, "documents-by-line")
+    rows = numbered(documents, "documents-by-line") if rows is None else rows
     found = staged(_removed(rows.select("_row", "_kept.doc_id", "_kept.text"), **options), "repeated-lines")
     lines = F.split("_kept.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))

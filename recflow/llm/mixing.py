@@ -103,13 +103,14 @@ def _plan(documents: DataFrame, keys: list[str], weights: tuple[int, ...] = WEIG
                     F.least(passed, F.lit(max_repeats)).alias("copies")))
 
 
-def mix_documents(documents: DataFrame, **options) -> DataFrame:
+def mix_documents(documents: DataFrame, rows: DataFrame | None = None, **options) -> DataFrame:
     """The mixed corpus: each document as many times as :func:`mix_plan` says.
 
     Columns are those of ``documents``.  Rows whose ``doc_id`` is null or
     repeated are separate documents.
+    ``rows`` is :func:`numbered_files` of ``documents`` if files hold them; others are copied to number them.
     """
-    rows = numbered(documents, "documents-to-mix")
+    rows = numbered(documents, "documents-to-mix") if rows is None else rows
     plan = _plan(rows.select("_row", *[F.col("_kept").getField(c).alias(c) for c in ("doc_id", "source", "text")]),
                  ["doc_id", "_row"], **options).where("copies > 0").select("_row", "copies")
     return (rows.join(plan, "_row")

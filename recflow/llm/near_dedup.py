@@ -222,9 +222,12 @@ def _by_id(groups: DataFrame) -> DataFrame:
                          number(F.col("first.id")).alias("component_id"))
 
 
-def one_per_group(documents: DataFrame, **options) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group; of rows that share it, one."""
-    rows = numbered(documents, "documents-to-group")
+def one_per_group(documents: DataFrame, rows: DataFrame | None = None, **options) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group; of rows that share it, one.
+
+    ``rows`` is :func:`numbered_files` of ``documents`` if files hold them; others are copied to number them.
+    """
+    rows = numbered(documents, "documents-to-group") if rows is None else rows
     groups = _row_groups(rows.select("_row", "_kept.doc_id", "_kept.text"), **options)
     later = groups.where("doc <> first.doc").select(F.col("doc").alias("_row"))
     return rows.join(later, "_row", "left_anti").select("_kept.*")

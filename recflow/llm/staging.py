@@ -7,21 +7,45 @@ lineage, so nothing is computed again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recflow.session import scratch_path
 
 _PLACE_BITS = 33  # monotonically_increasing_id = partition << 33 | place
+_listed: ContextVar[list[str] | None] = ContextVar("staged_tables", default=None)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if _listed.get() is not None:
+        _listed.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def listing_staged() -> Iterator[list[str]]:
+    """The folders of the tables that the block stages, in order, for :func:`drop_staged`."""
+    token = _listed.set([])
+    try:
+        yield _listed.get()
+    finally:
+        _listed.reset(token)
+
+
+def drop_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables that :func:`listing_staged` listed, once nothing reads them any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` staged as ``_kept``, a struct of all its columns, with a number for every row, ``_row``.
 
@@ -31,6 +55,20 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return staged(df.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_kept")), name)
 
 
+def numbered_files(table: DataFrame) -> DataFrame:
+    """What :func:`numbered` gives for a table just as Parquet files hold it, without a copy.
+
+    A row's number is that of its file and its place there, so it stays the same
+    however the files are split among tasks.
+    """
+    place = table.select(F.struct("*").alias("_kept"), F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_place"))
+    names = sorted(row[0] for row in place.select("_file").distinct().collect())  # one per file
+    files = table.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    return (place.join(F.broadcast(files), "_file")
+            .select((F.shiftleft("_number", _PLACE_BITS) + F.col("_place")).alias("_row"), "_kept"))
+
+
 def ordered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` sorted over all partitions and staged, with ``_part`` and ``_place``.
 
