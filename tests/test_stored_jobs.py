@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recflow.operators.co_reviews import co_reviewed
 from recflow.operators.factorization import items_ahead, top_k_by_dot
 from recflow.operators.serving import ranked_neighbors
+from recflow.operators.similarity import Cosines
 from recflow.plans import stored, training
 from recflow.sources.store import TableStore
 
@@ -172,3 +173,19 @@ def test_co_review_pairs_are_counted_where_they_are_made(spark, capsys):
     co_reviewed(spark.createDataFrame([(1, 1), (1, 2)], "user_idx int, item_idx int")).explain()
     after_last_exchange = capsys.readouterr().out.split("Exchange")[0]
     assert after_last_exchange.count("Generate explode") == 3 and "HashAggregate" in after_last_exchange
+
+
+@pytest.mark.parametrize("dims", [3, 400])  # many close pairs, and few
+def test_cosines_are_exact_around_the_threshold(dims):
+    rng = np.random.default_rng(4)
+    mats = rng.standard_normal((300, dims))
+    mats[::3] = 0.4 * mats[0] / np.linalg.norm(mats[0]) + 1e-9 * mats[::3]
+    mats[1::50, :] = 0
+    mats[1::50, 0] = 1e-150  # short vectors count like any other
+    norms = np.linalg.norm(mats, axis=1)
+    scores = mats @ mats.T / np.outer(norms, norms)
+    threshold = float(np.sort(scores, axis=None)[-2500])
+    li, ri, found = Cosines(mats, norms, threshold).above(np.arange(300), np.arange(300))
+    got, clear = set(zip(li, ri)), np.abs(scores - threshold) > 1e-12
+    assert {p for p in got if clear[p]} == set(zip(*np.nonzero((scores > threshold) & clear)))
+    assert np.allclose(found, np.minimum(scores[li, ri], 1), atol=1e-12, rtol=0) and (found > threshold).all()
