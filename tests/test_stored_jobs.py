@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from recflow.operators.co_reviews import co_reviewed
 from recflow.operators.factorization import items_ahead, top_k_by_dot
-from recflow.operators.serving import ranked_neighbors
+from recflow.operators.serving import parse_requests, ranked_neighbors
 from recflow.operators.similarity import Cosines
-from recflow.plans import stored, training
+from recflow.plans import serving, stored, training
+from recflow.sources.files import TableFolder
 from recflow.sources.store import TableStore
 
 
@@ -175,6 +176,25 @@ def test_co_review_pairs_are_counted_where_they_are_made(spark, capsys):
     assert after_last_exchange.count("Generate explode") == 3 and "HashAggregate" in after_last_exchange
 
 
+def test_both_writes_of_the_log_use_the_same_recommendation_rows(spark, data_root, monkeypatch):
+    computed, rows_of = spark.sparkContext.accumulator(0), serving._vector_rows
+
+    def counted(tables, requests):
+        def count(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+        rows = rows_of(tables, requests)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(serving, "_vector_rows", counted)
+    tables = os.path.join(data_root, "sf0.01")
+    log = serving.append_recommendation_log(spark, tables)
+    t = TableFolder(spark, tables)
+    assert log.count() > 0
+    assert computed.value == rows_of(t, parse_requests(t.requests())).count()
+
+
 @pytest.mark.parametrize("dims", [3, 400])  # many close pairs, and few
 def test_cosines_are_exact_around_the_threshold(dims):
     rng = np.random.default_rng(4)
