@@ -77,6 +77,18 @@ def test_blocked_equals_crossjoin(random_vectors, block_size, tile):
     assert all((b, a) in blocked for a, b in blocked)
 
 
+@pytest.mark.parametrize("sizes", [{}, {"asking": 40, "pairs": 3000}, {"block_size": 50, "asking": 70}])
+def test_whole_lists_are_those_of_the_pairs(random_vectors, sizes):
+    lists = {r.item_idx: r.recs for r in Sim.similar_lists(random_vectors, 0.2, **sizes).collect()}
+    want = {r.item_idx: r.recs for r in Sim.neighbor_lists(Sim.similar_items(random_vectors, 0.2)).collect()}
+    assert lists.keys() == want.keys() and len(want) > 100
+    scores = {(item, r.rec_idx): r.score for item, recs in lists.items() for r in recs}
+    assert all(abs(scores[item, r.rec_idx] - r.score) < 1e-12 for item, recs in want.items() for r in recs)
+    assert len(scores) == sum(map(len, want.values()))
+    assert all(recs == sorted(recs, key=lambda r: (-r.score, r.rec_idx)) for recs in lists.values())
+    assert all(scores[b, a] == score for (a, b), score in scores.items())  # to the last bit
+
+
 @pytest.mark.parametrize("block_size, tile", [(40, 9), (1000, 2048)])
 def test_only_wanted_items_are_compared(spark, random_vectors, block_size, tile):
     wanted = spark.createDataFrame([(3,), (3,), (250,), (9999,)], "item_idx int")
