@@ -109,6 +109,33 @@ def test_top_k_equals_brute_force(random_vectors):
         assert [g[1] for g in got] == list(want.rec_idx)
 
 
+@pytest.mark.parametrize("block_size, tile", [(60, 8), (1000, 2048)])
+def test_equal_vectors_rank_by_id(spark, block_size, tile):
+    vectors = spark.createDataFrame([(i, [1.0, float(i % 3)]) for i in range(200)], "item_idx long, features array<double>")
+    top = {}
+    for r in Sim.similar_items(vectors, 0.4, top_k=4, block_size=block_size, tile=tile).orderBy("rank").collect():
+        top.setdefault(r.item_idx, []).append(r.rec_idx)
+    assert top == {i: [j for j in range(i % 3, 20, 3) if j != i][:4] for i in range(200)}
+
+
+@pytest.mark.parametrize("block_size, tile", [(60, 8), (1000, 2048)])
+def test_best_and_better_items_with_ties(spark, block_size, tile):
+    """Whole numbers make exact ties; user 0 has no factors to speak of, and some items are left out."""
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(-2, 3, (50, 4)).astype(float), rng.integers(-2, 3, (150, 4)).astype(float)
+    users[0] = 0
+    skip = [sorted({int(i) for i in rng.integers(0, 150, 6)} | {u}) for u in range(50)]
+    rows = spark.createDataFrame([(u, users[u].tolist(), skip[u], u) for u in range(50)],
+                                 "user_idx int, factors array<double>, skip array<int>, target_idx int")
+    products = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "item_idx int, factors array<double>")
+    order = [sorted(set(range(150)) - set(skip[u]), key=lambda i: (-(users[u] @ items[i]), i)) for u in range(50)]
+    got = {(r.user_idx, r["rank"]): r.item_idx
+           for r in Fz.top_k_by_dot(rows.drop("target_idx"), products, 7, block_size, tile).collect()}
+    assert got == {(u, n + 1): order[u][n] for u in range(50) for n in range(7)}
+    ahead = {r.user_idx: r.better for r in Fz.items_ahead(rows, products, block_size, tile).collect()}
+    assert ahead == {u: sum((-(users[u] @ items[i]), i) < (-(users[u] @ items[u]), u) for i in order[u]) for u in range(50)}
+
+
 def test_approx_is_exact_subset_with_recall(random_vectors):
     exact = {(r.item_idx, r.rec_idx) for r in Sim.similar_items(random_vectors, 0.4).collect()}
     first = Sim.approx_similar_items(random_vectors, 0.4, seed=3).collect()
