@@ -158,6 +158,20 @@ def test_items_ahead_match_ranking_all(spark):
     assert len(got) == len(users)
 
 
+def test_counting_ends_where_enough_items_are_ahead(spark):
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(80, 3)), rng.normal(size=(60, 3))
+    asked = spark.createDataFrame([(n, u.tolist(), n % 60, [(n + 1) % 60]) for n, u in enumerate(users)],
+                                  "user_idx int, factors array<double>, target_idx int, skip array<int>")
+    products = spark.createDataFrame([(n, i.tolist()) for n, i in enumerate(items)], "item_idx int, factors array<double>")
+    whole = {r.user_idx: r.better for r in items_ahead(asked, products).collect()}
+    for first in (12, 60):  # some or all items come first
+        short = {r.user_idx: r.better for r in items_ahead(asked, products, enough=5, first=first).collect()}
+        assert {u: min(n, 5) for u, n in short.items()} == {u: min(n, 5) for u, n in whole.items()}
+    short = items_ahead(asked, products, enough=5, first=12).collect()
+    assert sum(r.better for r in short) < sum(whole.values())
+
+
 def test_latest_products(spark):
     rows = [("a", "x", 5), ("a", "y", 7), ("a", "x", 9), ("b", "x", 1), ("b", "x", 2), ("c", "z", 3), ("c", "w", 3),
             ("d", "q", None), ("d", "r", -4), ("e", "q", None), ("e", "p", None)]
