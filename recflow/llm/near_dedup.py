@@ -229,7 +229,8 @@ def one_per_group(documents: DataFrame, rows: DataFrame | None = None, **options
     """
     rows = numbered(documents, "documents-to-group") if rows is None else rows
     groups = _row_groups(rows.select("_row", "_kept.doc_id", "_kept.text"), **options)
-    later = groups.where("doc <> first.doc").select(F.col("doc").alias("_row"))
+    # Stored first, so that their number is known and whole texts don't travel to meet a few rows.
+    later = staged(groups.where("doc <> first.doc").select(F.col("doc").alias("_row")), "later-copies")
     return rows.join(later, "_row", "left_anti").select("_kept.*")
 
 

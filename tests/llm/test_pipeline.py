@@ -36,6 +36,18 @@ def test_documents_in_files_need_no_copy(spark, folder, operator):
     assert numbered(docs, "copy").columns == rows.columns
 
 
+def test_whole_documents_stay_where_few_are_copies(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4kB")  # the copies' row numbers are less, all that leads to them is more
+    try:
+        plan = one_per_group(docs, numbered_files(docs))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "LeftAnti" in plan and "Exchange hashpartitioning(_row" not in plan
+
+
 def test_tables_of_finished_stages_go(spark, folder, monkeypatch):
     def stage(spark, docs, sf_dir):
         seen.append(docs.inputFiles()[0])
