@@ -89,6 +89,14 @@ def test_co_reviews_match_counting_all_pairs(spark):
         assert np.isclose(r.score, r.n_common / np.sqrt(len(users[r.item_idx]) * len(users[r.rec_idx])))
 
 
+def test_co_reviews_leave_out_missing_items_and_lone_reviews(spark):
+    rows = [("u", "a"), ("u", "b"), ("u", None), ("v", "a"), ("v", "a"), ("w", None), (None, "b"), (None, "c")]
+    got = co_reviewed(spark.createDataFrame(rows, "user_idx string, item_idx string"), chunk=1).collect()
+    assert sorted((r.item_idx, r.rec_idx, r.n_common, round(r.score, 6)) for r in got) == [
+        ("a", "b", 1, 0.5), ("b", "a", 1, 0.5), ("b", "c", 1, 0.707107), ("c", "b", 1, 0.707107)]
+    assert co_reviewed(spark.createDataFrame([], "user_idx string, item_idx string")).count() == 0
+
+
 @pytest.mark.parametrize("n_users, n_items", [(300, 50), (40, 400)])
 def test_top_k_leaves_out_what_a_user_must_not_get(spark, n_users, n_items):
     rng = np.random.default_rng(7)
@@ -190,6 +198,13 @@ def test_co_review_pairs_are_counted_where_they_are_made(spark, capsys):
     assert after_last_exchange.count("Generate explode") == 3 and "HashAggregate" in after_last_exchange
 
 
+def test_lists_of_reviewed_items_hold_places_and_are_dealt_once(spark):
+    rows = spark.createDataFrame([("u", "a"), ("u", "b")], "user_idx string, item_idx string")
+    plan = co_reviewed(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_idx") == 1
+    assert "collect_list(place" in plan and "collect_list(struct(item_idx" not in plan
+
+
 def test_both_writes_of_the_log_use_the_same_recommendation_rows(spark, data_root, monkeypatch):
     computed, rows_of = spark.sparkContext.accumulator(0), serving._vector_rows
 
