similar_items_top_k: multiply blocks of vectors once, send them in single precision

Symptom: finding the 20 most similar vectors costs more per GB the more vectors there are.
Evidence: at ten times sf0.1, over half of the comparing was products of vectors, each worked out twice, once for either partner; 84 of 105 MB shuffled were vectors as doubles that single precision holds exactly.
Fix: one product serves both partners, and vectors travel in single precision where that changes none of them.
Effect: at 1 GB of input CPU 202 -> 159 s, shuffle 0.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 120 -> 86 MB; at 6 GB of input CPU 2713 -> 2069 s, shuffle 10.92 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 755 -> 688 MB; with hot keys, at 1 GB of input CPU 149 -> 178 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -77,7 +77,9 @@ def top_per_item(src: np.ndarray, dst: np.ndarray, score: np.ndarray, k: int):
 
 
 def true_cells(hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.nonzero`` of a matrix with few true cells, looking at eight at a time."""
+    """``np.nonzero`` of a matrix with few true cells, looking at eight at a time, in the order they are stored."""
+    if hit.flags.f_contiguous and not hit.flags.c_contiguous:
+        return true_cells(hit.T)[::-1]
     if hit.size % 8:
         return np.nonzero(hit)
     flat = np.ascontiguousarray(hit).reshape(-1)
@@ -191,18 +193,31 @@ def _matrix(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 def best_cosines(cosines: Cosines, left: list[np.ndarray], right: list[np.ndarray], same: bool, ids: np.ndarray,
                  k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` best partners of each vector in the tiles ``left`` and ``right``, which may be the ``same``."""
-    for sources, partners in ((left, right),) if same else ((left, right), (right, left)):
-        for rows in sources:
-            best = BestPartners(lambda a, b: cosines.exact(rows[a], b), np.ones(len(rows)), cosines.slack, ids, k,
-                                np.nextafter(cosines.threshold, np.inf))
-            for cols in partners:
-                rough = cosines.rough(rows, cols)
-                if same and rows[0] == cols[0]:
-                    np.fill_diagonal(rough, -np.inf)
-                best.add(cols, rough)
-            src, dst, score = best.result()
-            yield pd.DataFrame({"item_idx": ids[rows[src]], "rec_idx": dst, "score": score})
+    """The ``k`` best partners of each vector in the tiles ``left`` and ``right``, which may be the ``same``.
+
+    Two tiles are multiplied once, for the partners of both.
+    """
+    def search(rows: np.ndarray) -> BestPartners:
+        return BestPartners(lambda a, b: cosines.exact(rows[a], b), np.ones(len(rows)), cosines.slack, ids, k,
+                            np.nextafter(cosines.threshold, np.inf))
+
+    def found(rows: np.ndarray, best: BestPartners) -> pd.DataFrame:
+        src, dst, score = best.result()
+        return pd.DataFrame({"item_idx": ids[rows[src]], "rec_idx": dst, "score": score})
+
+    facing = [search(cols) for cols in right]
+    for i, rows in enumerate(left):
+        best = facing[i] if same else search(rows)
+        for j in range(i if same else 0, len(right)):
+            rough = cosines.rough(rows, right[j])
+            if same and i == j:
+                np.fill_diagonal(rough, -np.inf)
+            else:
+                facing[j].add(rows, rough.T)
+            best.add(right[j], rough)
+        yield found(rows, best)
+    if not same:
+        yield from map(found, right, facing)
 
 
 def _block_kernel(threshold: float, top_k: int | None, tile: int):
@@ -213,6 +228,7 @@ def _block_kernel(threshold: float, top_k: int | None, tile: int):
         mats, norms = _matrix(pdf["features"])
         order, block = np.argsort(ids, kind="stable"), pdf["block"].to_numpy()
         left, right = (tiles(order[block[order] == k], tile) for k in key[1:])
+        del pdf  # the matrix holds the vectors now
         cosines = Cosines(mats, norms, threshold)
         if top_k:
             yield from best_cosines(cosines, left, right, same, ids, top_k)
@@ -239,7 +255,10 @@ def similar_items(vectors: DataFrame, threshold: float = 0.4, top_k: int | None
     each item's k best pairs are kept, with a ``rank`` column.
     """
     usable = usable_vectors(vectors).withColumn("dim", F.size("features"))
-    n = usable.count()
+    single = F.col("features").cast("array<float>")
+    n, exact = usable.agg(F.count(F.lit(1)), F.bool_and(single.cast("array<double>") == F.col("features"))).first()
+    if exact:  # single precision holds every vector as it is, in half the room
+        usable = usable.withColumn("features", single)
     nblocks = block_count(n, block_size, vectors.sparkSession.sparkContext.defaultParallelism)
     blocked = usable.withColumn(
         "block", F.pmod(F.xxhash64("item_idx"), F.lit(nblocks)).cast("int"))

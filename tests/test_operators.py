@@ -118,6 +118,40 @@ def test_equal_vectors_rank_by_id(spark, block_size, tile):
     assert top == {i: [j for j in range(i % 3, 20, 3) if j != i][:4] for i in range(200)}
 
 
+def test_two_tiles_are_multiplied_once_for_the_best_partners_of_both():
+    class Counted(Sim.Cosines):
+        products = 0
+
+        def rough(self, left, right):
+            self.products += 1
+            return super().rough(left, right)
+
+    mats = np.random.default_rng(5).integers(-2, 3, (70, 4)) + 0.5  # with many equal scores
+    norms, ids = np.linalg.norm(mats, axis=1), np.arange(70) * 3
+    scores = np.minimum(mats @ mats.T / np.outer(norms, norms), 1.0)
+    rows = np.arange(70)
+    for left, right, products in ((rows, rows, 28), (rows[::2], rows[1::2], 16)):
+        cosines, same = Counted(mats, norms, 0.2), left is right
+        found = pd.concat(Sim.best_cosines(cosines, Sim.tiles(left, 10), Sim.tiles(right, 10), same, ids, 3))
+        assert cosines.products == products
+        got = {a: list(part["score"].round(9)) for a, part in found.groupby("item_idx")}
+        for some, others in ((left, right), (right, left)):
+            for a in some:
+                best = sorted((-scores[a, b] for b in others if b != a and scores[a, b] > 0.2))[:3]
+                assert got.get(ids[a], []) == [round(-x, 9) for x in best]
+
+
+@pytest.mark.parametrize("last, half_room", [(0.25, True), (0.1, False)])
+def test_vectors_travel_in_single_precision_only_where_it_holds_them(spark, last, half_room):
+    rows = [(1, [1.0, 0.5, last]), (2, [1.0, -0.0, 0.5]), (3, [0.0, 0.0, 0.0]), (4, None), (5, [1.0, None, 2.0])]
+    top = Sim.similar_items(spark.createDataFrame(rows, "item_idx long, features array<double>"), 0.1, top_k=2)
+    assert ("as array<float>" in top._jdf.queryExecution().executedPlan().toString()) == half_room
+    score = (1 + last / 2) / np.sqrt((1.25 + last ** 2) * 1.25)
+    got = top.collect()
+    assert sorted((r.item_idx, r.rank, r.rec_idx) for r in got) == [(1, 1, 2), (2, 1, 1)]
+    assert all(abs(r.score - score) < 1e-15 for r in got)
+
+
 @pytest.mark.parametrize("block_size, tile", [(60, 8), (1000, 2048)])
 def test_best_and_better_items_with_ties(spark, block_size, tile):
     """Whole numbers make exact ties; user 0 has no factors to speak of, and some items are left out."""
